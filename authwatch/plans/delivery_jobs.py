@@ -65,3 +65,16 @@ def alert_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batching_alerts(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
     return dlv.batching_alerts(table(spark, tables_dir, "auth_events"), batch_size)
+
+
+# DuckDB statement of the redelivery audit over deliveries, used as a test.
+REDELIVERED_RECORDS_SQL = """
+WITH r AS (
+  SELECT d.shard_id, d.delivery_id, d.invoked_at, u.rec.kinesis.sequence_number AS sequence_number
+  FROM deliveries d, unnest(d.records) AS u(rec))
+SELECT shard_id, sequence_number, count(DISTINCT delivery_id) AS deliveries,
+  arg_min(delivery_id, (invoked_at, delivery_id)) AS first_delivery_id,
+  arg_max(delivery_id, (invoked_at, delivery_id)) AS last_delivery_id
+FROM r WHERE sequence_number IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT delivery_id) >= 2
+"""

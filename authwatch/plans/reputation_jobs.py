@@ -101,3 +101,12 @@ def events_in_window(spark: SparkSession, tables_dir: str,
     hi = F.to_timestamp(F.lit(end))
     ev = events(spark, tables_dir)
     return ev.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
+
+TOP_OFFENDERS_SQL = "WITH rep AS (" + IP_REPUTATION_SQL + """)
+SELECT row_number() OVER (ORDER BY failed DESC, source_ip ASC NULLS LAST)::INTEGER AS rank, *
+FROM rep ORDER BY failed DESC, source_ip ASC NULLS LAST LIMIT 10
+"""
+
+REPEAT_OFFENDERS_SQL = "WITH rep AS (" + IP_REPUTATION_SQL + """)
+SELECT * FROM rep WHERE failed >= 50
+"""

@@ -65,3 +65,37 @@ def lag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_sweep_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tier: achieved rate, service metrics and batch lag in one row."""
     return tel.rate_sweep_report(tier_metrics(spark, tables_dir), lag_rollup(spark, tables_dir))
+
+
+# DuckDB statements of the tier queries, used as tests.
+TIER_POINTS_SQL = """
+SELECT t.tier_id, p.* FROM metric_points p JOIN load_tiers t
+  ON p.ts >= t.start - INTERVAL 30 SECOND AND p.ts < t."end" + INTERVAL 90 SECOND
+"""
+
+TIER_METRICS_SQL = """
+WITH m AS (
+  SELECT t.tier_id,
+    sum(value) FILTER (WHERE metric = 'incoming_records' AND stat = 'Sum') AS incoming_records,
+    max(value) FILTER (WHERE metric = 'iterator_age_ms' AND stat <> 'Sum') AS iterator_age_max_ms,
+    max(value) FILTER (WHERE metric = 'duration_ms' AND stat = 'Average') AS duration_avg_ms,
+    max(value) FILTER (WHERE metric = 'duration_ms' AND stat = 'Maximum') AS duration_max_ms,
+    max(value) FILTER (WHERE metric = 'concurrent_executions' AND stat <> 'Sum') AS concurrent_max,
+    sum(value) FILTER (WHERE metric = 'invocations' AND stat = 'Sum') AS invocations,
+    sum(value) FILTER (WHERE metric = 'throttles' AND stat = 'Sum') AS throttles,
+    sum(value) FILTER (WHERE metric = 'errors' AND stat = 'Sum') AS errors
+  FROM metric_points p JOIN load_tiers t
+    ON p.ts >= t.start - INTERVAL 30 SECOND AND p.ts < t."end" + INTERVAL 90 SECOND
+  GROUP BY t.tier_id)
+SELECT t.tier_id, t.target_rate, t.hold_seconds,
+  round(incoming_records::DECIMAL(38,6), 1)::DOUBLE AS incoming_records,
+  round((incoming_records / t.hold_seconds)::DECIMAL(38,6), 1)::DOUBLE AS achieved_rate,
+  round(iterator_age_max_ms::DECIMAL(38,6), 1)::DOUBLE AS iterator_age_max_ms,
+  round(duration_avg_ms::DECIMAL(38,6), 1)::DOUBLE AS duration_avg_ms,
+  round(duration_max_ms::DECIMAL(38,6), 1)::DOUBLE AS duration_max_ms,
+  round(concurrent_max::DECIMAL(38,6), 1)::DOUBLE AS concurrent_max,
+  round(invocations::DECIMAL(38,6), 1)::DOUBLE AS invocations,
+  round(throttles::DECIMAL(38,6), 1)::DOUBLE AS throttles,
+  round(errors::DECIMAL(38,6), 1)::DOUBLE AS errors
+FROM load_tiers t LEFT JOIN m USING (tier_id)
+"""
