@@ -61,14 +61,10 @@ def yearless_time(month_abbrev, day, clock, start_year: int, start_month: int) -
     """
     month = month_number(month_abbrev)
     year = F.when(month >= start_month, F.lit(start_year)).otherwise(F.lit(start_year + 1))
-    parts = F.regexp_extract_all(_c(clock), F.lit(r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"), 0)
-    hh = F.regexp_extract(_c(clock), r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$", 1)
-    mm = F.regexp_extract(_c(clock), r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$", 2)
-    ss = F.regexp_extract(_c(clock), r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$", 3)
-    ok = (F.size(parts) > 0) & (hh.cast("int") < 24) & (mm.cast("int") < 60) & (ss.cast("int") < 60)
-    ts = F.try_make_timestamp(
-        year, month, _c(day).try_cast("int"),
-        hh.try_cast("int"), mm.try_cast("int"), ss.try_cast("int"), F.lit("UTC"))
+    clock_pattern = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+    hh, mm, ss = (F.regexp_extract(_c(clock), clock_pattern, i).try_cast("int") for i in (1, 2, 3))
+    ok = _c(clock).rlike(clock_pattern) & (hh < 24) & (mm < 60) & (ss < 60)
+    ts = F.try_make_timestamp(year, month, _c(day).try_cast("int"), hh, mm, ss, F.lit("UTC"))
     return F.when(month.isNotNull() & ok, ts)
 
 

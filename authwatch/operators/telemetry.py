@@ -23,7 +23,7 @@ def recover_runs(steps: DataFrame) -> DataFrame:
     """Benchmark runs recovered from step names and captured stdout."""
     name, out = F.col("name"), F.col("stdout")
     numbers = F.filter(F.regexp_extract_all(out, F.lit(ELAPSED), 1), lambda x: x.try_cast("double").isNotNull())
-    elapsed = F.element_at(numbers, 1).try_cast("double")
+    elapsed = F.try_element_at(numbers, F.lit(1)).try_cast("double")
     records = F.regexp_extract(out, RECORDS, 2)
     runs = steps.where(
         name.rlike(STEP_NAME) & F.col("start").isNotNull() & F.col("end").isNotNull() & out.isNotNull()
