@@ -29,17 +29,25 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def strict_base64_text(col) -> Column:
-    """Bytes of standard base64 decoded as UTF-8 text; null if either step fails."""
+def strict_base64_bytes(col) -> Column:
+    """Bytes of standard base64 text; null when the text is not standard base64."""
     text = _c(col)
-    raw = F.when(text.rlike(STRICT_BASE64), F.try_to_binary(text, F.lit("base64")))
-    return F.when(F.is_valid_utf8(raw), raw.cast("string"))
+    return F.when(text.rlike(STRICT_BASE64), F.try_to_binary(text, F.lit("base64")))
+
+
+def utf8_text(raw) -> Column:
+    """Bytes as text when they are valid UTF-8, else null."""
+    return F.when(F.is_valid_utf8(_c(raw)), _c(raw).cast("string"))
 
 
 def json_object(col) -> Column:
-    """Parse text as JSON; null unless it is a JSON object."""
-    v = F.try_parse_json(_c(col))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Parse text as JSON; null unless it is a JSON object.
+
+    Valid JSON is an object exactly when its first non-blank character is a
+    brace, which is cheaper to test than the parsed value's type.
+    """
+    text = _c(col)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def _path(key: str) -> str:

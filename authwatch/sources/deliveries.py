@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions.codec import event_fields, json_object, strict_base64_text
+from authwatch.functions.codec import event_fields, json_object, strict_base64_bytes, utf8_text
+from authwatch.functions.plan import evaluate_once
 from authwatch.functions.times import handler_time
 
 RECORD_COLUMNS = [
     "delivery_id", "position", "sequence_number", "partition_key", "arrival", "decoded",
     "producer_ts", "source_ip", "status", "user", "port", "host",
 ]
+_CARRIED = ["delivery_id", "shard_id", "invoked_at", "position", "sequence_number", "partition_key", "arrival"]
 
 
 def decode_delivery_records(deliveries: DataFrame) -> DataFrame:
@@ -26,20 +28,14 @@ def decode_delivery_records(deliveries: DataFrame) -> DataFrame:
         F.posexplode("records").alias("position", "rec"),
     )
     k = F.col("rec.kinesis")
-    obj = json_object(strict_base64_text(k["data"]))
-    staged = exploded.select(
-        "delivery_id", "shard_id", "invoked_at",
-        F.col("position").cast("int").alias("position"),
-        k["sequence_number"].alias("sequence_number"),
-        k["partition_key"].alias("partition_key"),
-        k["approximate_arrival_timestamp"].alias("arrival"),
-        obj.alias("_obj"),
-    )
-    return staged.select(
-        "delivery_id", "shard_id", "invoked_at", "position", "sequence_number", "partition_key", "arrival",
-        F.col("_obj").isNotNull().alias("decoded"),
-        *event_fields(F.col("_obj")),
-    )
+    keep = ["delivery_id", "shard_id", "invoked_at", F.col("position").cast("int").alias("position"),
+            k["sequence_number"].alias("sequence_number"), k["partition_key"].alias("partition_key"),
+            k["approximate_arrival_timestamp"].alias("arrival")]
+    staged = exploded.select(*keep, strict_base64_bytes(k["data"]).alias("_raw"))
+    staged = staged.select(*_CARRIED, utf8_text(F.col("_raw")).alias("_text"))
+    staged = staged.select(*_CARRIED, json_object(F.col("_text")).alias("_obj"))
+    obj = F.col("_obj")
+    return evaluate_once(staged, _CARRIED, [obj.isNotNull().alias("decoded"), *event_fields(obj)])
 
 
 def counted_failures(records: DataFrame, bucket_seconds: int = 30) -> DataFrame:
