@@ -38,7 +38,8 @@ def landed_schema_check(lines: DataFrame) -> DataFrame:
         .select("field", F.schema_of_variant("_v").alias("_k"))
     )
     k = F.col("_k")
-    integer = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Integers too large for 64 bits parse as DECIMAL(p,0) with p >= 20.
+    integer = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(([2-9]\d|\d{3,}),0\)$")
     number = k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
     kinds = fields.groupBy("field").agg(
         F.count_if(k != "VOID").alias("_n"),

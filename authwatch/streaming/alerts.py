@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +110,15 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
             table, done = {}, set()
         touched = set()
         for chunk in chunks:
-            grouped = chunk.groupby("bucket").agg(n=("us", "size"), first=("us", "min"))
-            for b, n, first in zip(grouped.index, grouped["n"], grouped["first"]):
-                b = int(b)
-                entry = table.setdefault(b, [0, int(first)])
-                entry[0] += int(n)
-                entry[1] = min(entry[1], int(first))
+            buckets = chunk["bucket"].to_numpy()
+            micros = chunk["us"].to_numpy()
+            order = np.argsort(buckets, kind="stable")
+            keys, starts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
+            firsts = np.minimum.reduceat(micros[order], starts)
+            for b, n, first in zip(keys.tolist(), sizes.tolist(), firsts.tolist()):
+                entry = table.setdefault(b, [0, first])
+                entry[0] += n
+                entry[1] = min(entry[1], first)
                 touched.add(b)
         out = []
         ends = sorted({e for b in touched for e in range(b, b + span + 1, step) if e in table})
