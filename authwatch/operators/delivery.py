@@ -38,11 +38,21 @@ def newest_buckets(failures: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 def probe_window_sums(failures: DataFrame, key_cols: list[str], order_cols: list[str],
-                      params: DetectionParams = DEFAULT) -> DataFrame:
+                      params: DetectionParams = DEFAULT, prior: DataFrame | None = None) -> DataFrame:
     """Each probe with W: the IP's failures delivered so far (this delivery
-    included) in the N buckets ending at its newest bucket."""
+    included) in the N buckets ending at its newest bucket.
+
+    ``prior`` holds (source_ip, bucket, count) delivered before any of these
+    deliveries, such as the running counts of earlier micro-batches.
+    """
     probes = newest_buckets(failures, key_cols)
     counts = failures.groupBy(*key_cols, "source_ip", "bucket").agg(F.count(F.lit(1)).alias("_c"))
+    if prior is not None:
+        types = dict(counts.dtypes)
+        counts = counts.unionByName(prior.select(
+            *[F.lit(None).cast(types[c]).alias(c) for c in key_cols],
+            "source_ip", "bucket", F.col("count").cast("bigint").alias("_c"),
+        ))
     span, step = params.window_span, params.bucket_seconds
     expanded = probes.select(
         *key_cols, "source_ip",
@@ -93,7 +103,8 @@ def delivery_alerts(failures: DataFrame, params: DetectionParams = DEFAULT) -> D
     )
 
 
-def delivery_summary(deliveries: DataFrame, failures: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+def delivery_summary(deliveries: DataFrame, failures: DataFrame, params: DetectionParams = DEFAULT,
+                     sums: DataFrame | None = None) -> DataFrame:
     """Per delivery: processed, counted_failed, groups, ips, alerts_checked and
     lag percentiles (value at index min(n-1, floor(q n)) of the sorted lags)."""
     keys, order = ["delivery_id", "invoked_at"], ["invoked_at", "delivery_id"]
@@ -115,7 +126,9 @@ def delivery_summary(deliveries: DataFrame, failures: DataFrame, params: Detecti
         F.max(F.when(F.col("_rn") == p95, F.col("_lag"))).alias("_p95"),
         F.max("_lag").alias("_max"),
     )
-    checked = probe_window_sums(failures, keys, order, params).groupBy("delivery_id").agg(
+    if sums is None:
+        sums = probe_window_sums(failures, keys, order, params)
+    checked = sums.groupBy("delivery_id").agg(
         F.count_if(F.col("window_count") >= params.threshold).alias("alerts_checked")
     )
     zero = F.lit(0).cast("bigint")

@@ -36,7 +36,8 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dlv.delivery_summary(deliveries(spark, tables_dir), _failures(spark, tables_dir))
 
 
-def speed_layer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed layer's table computed in one batch plan over all deliveries."""
     failures = _failures(spark, tables_dir)
     return dlv.speed_layer_table(failures, dlv.delivery_alerts(failures))
 

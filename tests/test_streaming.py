@@ -120,3 +120,26 @@ def test_late_report_uses_previous_batches_watermark(spark, sf_mid, scratch):
     rows = late.read_late_events(spark, f"{scratch}/late")
     assert rows.count() > 0
     assert rows.where("NOT (event_ts < watermark)").count() == 0
+
+
+def test_speed_layer_stream_matches_the_handler(spark, sf_mid, scratch):
+    from authwatch.operators import delivery as dlv
+    from authwatch.sources.deliveries import counted_failures, decode_delivery_records
+    from authwatch.streaming import handler
+
+    deliveries = spark.read.parquet(f"{sf_mid}/deliveries.parquet")
+    src = f"{scratch}/deliveries"
+    ordered = [r.delivery_id for r in deliveries.orderBy("invoked_at", "delivery_id").select("delivery_id").collect()]
+    for i in range(0, len(ordered), 8):
+        deliveries.where(F.col("delivery_id").isin(ordered[i:i + 8])).coalesce(1).write.mode("append").parquet(src)
+    schema = deliveries.schema
+    half = sorted(os.listdir(src))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = handler.run_speed_layer(stream, f"{scratch}/speed", f"{scratch}/ck")
+    assert len(q.recentProgress) > 1 and half
+    handler.run_speed_layer(spark.readStream.schema(schema).parquet(src), f"{scratch}/speed", f"{scratch}/ck")
+
+    failures = counted_failures(decode_delivery_records(deliveries))
+    want = dlv.speed_layer_table(failures, dlv.delivery_alerts(failures))
+    _same(handler.read_speed_table(spark, f"{scratch}/speed"), want)
+    _same(handler.read_summaries(spark, f"{scratch}/speed"), dlv.delivery_summary(deliveries, failures))
