@@ -61,8 +61,8 @@ def _kth_failure_time(failures: DataFrame, alerts: DataFrame, threshold: int) ->
     few alerting buckets.
     """
     order = Window.partitionBy("source_ip", "bucket").orderBy("ts")
-    earliest = failures.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= threshold)
-    return alerts.join(earliest, ["source_ip", "bucket"]).where(F.col("_rn") == F.col("_k"))
+    earliest = failures.withColumn("_k", F.row_number().over(order).cast("bigint")).where(F.col("_k") <= threshold)
+    return alerts.join(earliest, ["source_ip", "bucket", "_k"])
 
 
 def threshold_alerts(failures: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:

@@ -46,24 +46,35 @@ def run_node_counts(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Nodes serving at each run's start and end, with stability flags.
 
     A node serves at x when ready (or created, if never ready) <= x and its
-    end is null or after x.  The join is an equi-join on cluster_id with the
-    interval test applied per pair, so only a cluster's own nodes meet its
-    runs.
+    end is null or after x.  Rather than pairing every run with every node of
+    its cluster, each node contributes +1 when it starts serving and -1 when
+    it stops; a running sum over a cluster's events in time order, with the
+    events at an instant applied before the runs probing that instant, gives
+    the serving count at every run's start and end.
     """
-    life = nodes.select(
-        "cluster_id", F.coalesce("ready", "created").alias("_from"), F.col("end").alias("_to")
-    )
-
-    def serving(x: str):
-        return (F.col("_from") <= F.col(x)) & (F.col("_to").isNull() | (F.col("_to") > F.col(x)))
-
-    counted = runs.join(life, "cluster_id", "left").groupBy(*runs.columns).agg(
-        F.count_if(serving("started")).cast("int").alias("actual_nodes_start"),
-        F.count_if(serving("ended")).cast("int").alias("actual_nodes_end"),
-    )
+    life = nodes.select("cluster_id", F.coalesce("ready", "created").alias("_from"), F.col("end").alias("_to"))
+    up = life.select("cluster_id", F.col("_from").alias("_t"), F.lit(1).alias("_d"))
+    # A node that ends before it is ready never serves: its -1 lands with its +1.
+    down = life.where(F.col("_to").isNotNull()).select(
+        "cluster_id", F.greatest("_from", "_to").alias("_t"), F.lit(-1).alias("_d")
+    )
+    deltas = up.unionByName(down).select(
+        "cluster_id", "_t", "_d", F.lit(0).alias("_kind"),
+        F.lit(None).cast("string").alias("step_id"), F.lit(None).cast("string").alias("_at"),
+    )
+    probes = runs.select("cluster_id", F.col("started").alias("_t"), F.lit("start").alias("_at"), "step_id").unionByName(
+        runs.select("cluster_id", F.col("ended").alias("_t"), F.lit("end").alias("_at"), "step_id")
+    ).select("cluster_id", "_t", F.lit(0).alias("_d"), F.lit(1).alias("_kind"), "step_id", "_at")
+    so_far = Window.partitionBy("cluster_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = deltas.unionByName(probes).withColumn("_n", F.sum("_d").over(so_far)).where(F.col("_kind") == 1)
+    per_run = counted.groupBy("step_id").agg(
+        F.max(F.when(F.col("_at") == "start", F.col("_n"))).cast("int").alias("actual_nodes_start"),
+        F.max(F.when(F.col("_at") == "end", F.col("_n"))).cast("int").alias("actual_nodes_end"),
+    )
+    joined = runs.join(per_run, "step_id")
     stable = F.col("actual_nodes_start") == F.col("actual_nodes_end")
     correct = F.col("labelled_nodes") == F.col("actual_nodes_start")
-    return counted.select(
+    return joined.select(
         "step_id", "cluster_id", "labelled_nodes", "run_index", "warmup",
         "actual_nodes_start", "actual_nodes_end",
         stable.alias("stable"), correct.alias("label_correct"),
