@@ -44,31 +44,45 @@ def probe_window_sums(failures: DataFrame, key_cols: list[str], order_cols: list
 
     ``prior`` holds (source_ip, bucket, count) delivered before any of these
     deliveries, such as the running counts of earlier micro-batches.
+
+    Failures are read once: per-(delivery, IP, bucket) counts carry their
+    delivery's newest bucket (a window over the delivery and IP), and each
+    count row emits itself and, for the newest bucket, the N probe keys.
     """
-    probes = newest_buckets(failures, key_cols)
-    counts = failures.groupBy(*key_cols, "source_ip", "bucket").agg(F.count(F.lit(1)).alias("_c"))
+    span, step = params.window_span, params.bucket_seconds
+    counts = failures.groupBy(*key_cols, "source_ip", "bucket").agg(
+        F.count(F.lit(1)).alias("_c"), F.min_by("producer_ts", "position").alias("_first")
+    )
+    probe = Window.partitionBy(*key_cols, "source_ip")
+    newest = F.max("bucket").over(probe)
+    counts = counts.select(
+        "*",
+        newest.alias("newest_bucket"),
+        F.sum("_c").over(probe).alias("failures"),
+        F.max(F.when(F.col("bucket") == newest, F.col("_first"))).over(probe).alias("first_ts"),
+    )
+    probe_keys = F.when(
+        F.col("bucket") == F.col("newest_bucket"),
+        F.transform(F.sequence(F.col("newest_bucket") - span, F.col("newest_bucket"), F.lit(step)),
+                    lambda b: F.struct(b.alias("_b"), F.lit(0).cast("bigint").alias("_n"), F.lit(1).alias("_kind"))),
+    ).otherwise(F.array().cast("array<struct<_b:bigint,_n:bigint,_kind:int>>"))
+    own = F.array(F.struct(F.col("bucket").alias("_b"), F.col("_c").alias("_n"), F.lit(0).alias("_kind")))
+    rows = counts.select(
+        *key_cols, "source_ip", "newest_bucket", "failures", "first_ts", F.inline(F.concat(own, probe_keys))
+    ).withColumnRenamed("_b", "bucket")
     if prior is not None:
-        types = dict(counts.dtypes)
-        counts = counts.unionByName(prior.select(
+        types = dict(rows.dtypes)
+        rows = rows.unionByName(prior.select(
             *[F.lit(None).cast(types[c]).alias(c) for c in key_cols],
-            "source_ip", "bucket", F.col("count").cast("bigint").alias("_c"),
+            "source_ip",
+            F.lit(None).cast("bigint").alias("newest_bucket"), F.lit(None).cast("bigint").alias("failures"),
+            F.lit(None).cast("string").alias("first_ts"),
+            "bucket", F.col("count").cast("bigint").alias("_n"), F.lit(0).alias("_kind"),
         ))
-    span, step = params.window_span, params.bucket_seconds
-    expanded = probes.select(
-        *key_cols, "source_ip",
-        F.explode(F.sequence(F.col("newest_bucket") - F.lit(span), F.col("newest_bucket"), F.lit(step))).alias("bucket"),
-        F.lit(0).cast("bigint").alias("_c"), F.lit(1).alias("_kind"),
-        "failures", "newest_bucket", "first_ts",
-    )
-    contrib = counts.select(
-        *key_cols, "source_ip", "bucket", "_c", F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("failures"), F.lit(None).cast("bigint").alias("newest_bucket"),
-        F.lit(None).cast("string").alias("first_ts"),
-    )
     so_far = Window.partitionBy("source_ip", "bucket").orderBy(*order_cols, "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = contrib.unionByName(expanded).withColumn("_run", F.sum("_c").over(so_far)).where(F.col("_kind") == 1)
+    running = rows.withColumn("_run", F.sum("_n").over(so_far)).where(F.col("_kind") == 1)
     return running.groupBy(*key_cols, "source_ip").agg(
         F.sum("_run").alias("window_count"),
         F.first("failures").alias("failures"),
