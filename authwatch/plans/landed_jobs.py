@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from authwatch.operators import quality as qa
 from authwatch.operators import reputation as rep
@@ -47,5 +46,12 @@ def landed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.ip_reputation(landed.parse_landed_events(landed_lines(spark, tables_dir)))
 
 
-def validation_counts(validated: DataFrame) -> DataFrame:
-    return validated.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+def run_validation(spark: SparkSession, landed_path: str, quarantine_dir: str, strict: bool = False) -> DataFrame:
+    """Validate landed NDJSON files: quarantine bad lines and return counts per
+    outcome; in strict mode the job fails on the first bad line, naming it."""
+    validated = landed.validate_landed_lines(landed.read_landed_lines(spark, landed_path))
+    if strict:
+        validated = landed.require_valid(validated)
+        validated.write.format("noop").mode("overwrite").save()
+    landed.quarantine_bad_lines(validated, quarantine_dir)
+    return landed.validation_counts(validated)

@@ -59,3 +59,37 @@ def test_reconcile_is_empty_for_equal_views(spark, sf_mid):
     diff = quality.reconcile_views(view, view.where("source_ip is not null and failed < 3"))
     assert diff.where("side <> 'left_only'").count() == 0
     assert diff.where("source_ip is null").count() == 1
+
+
+def test_validation_job_quarantines_and_strict_mode_names_the_file(spark, scratch):
+    import pytest
+
+    from authwatch.plans.landed_jobs import run_validation
+
+    folder = f"{scratch}/raw/2026/01/01/00"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/part-a", "w") as fh:
+        fh.write("\n".join(LINES[:3]) + "\n")
+    with open(f"{folder}/part-b", "w") as fh:
+        fh.write(LINES[0] + "\n")
+    counts = {r.outcome: r.lines for r in run_validation(spark, f"{scratch}/raw", f"{scratch}/q").collect()}
+    assert counts == {"ok": 3, "bad_json": 0, "missing_field": 1}
+    bad = spark.read.parquet(f"{scratch}/q").collect()
+    assert len(bad) == 1 and bad[0].landed_path.endswith("part-a")
+    with pytest.raises(Exception, match="part-a"):
+        run_validation(spark, f"{scratch}/raw", f"{scratch}/q2", strict=True)
+
+
+def test_status_policies(spark, sf_small):
+    import pytest
+
+    events = spark.read.parquet(f"{sf_small}/auth_events.parquet")
+    known = ["failed", "accepted", "invalid_user", "other"]
+    assert reputation.apply_status_policy(events, "keep").count() == events.count()
+    skipped = reputation.apply_status_policy(events, "skip")
+    assert skipped.where(~skipped.status.isin(*known)).count() == 0
+    assert skipped.count() < events.count()
+    with pytest.raises(Exception, match="unknown status"):
+        reputation.apply_status_policy(events, "fail").collect()
