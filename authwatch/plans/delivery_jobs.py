@@ -79,3 +79,24 @@ SELECT shard_id, sequence_number, count(DISTINCT delivery_id) AS deliveries,
 FROM r WHERE sequence_number IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT delivery_id) >= 2
 """
+
+DECODE_DELIVERY_RECORDS_SQL = r"""
+WITH r AS (
+  SELECT delivery_id, unnest(records) AS rec, generate_subscripts(records, 1) - 1 AS position FROM deliveries),
+t AS (
+  SELECT delivery_id, position::INTEGER AS position, rec.kinesis.sequence_number AS sequence_number,
+    rec.kinesis.partition_key AS partition_key, rec.kinesis.approximate_arrival_timestamp AS arrival,
+    CASE WHEN regexp_full_match(rec.kinesis.data,
+        '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+      THEN try(decode(from_base64(rec.kinesis.data))) END AS text
+  FROM r),
+j AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text::JSON END AS j FROM t)
+SELECT delivery_id, position, sequence_number, partition_key, arrival, j IS NOT NULL AS decoded,
+  CASE WHEN json_type(j, '$.producer_ts') = 'VARCHAR' THEN j->>'$.producer_ts' END AS producer_ts,
+  CASE WHEN json_type(j, '$.source_ip') = 'VARCHAR' THEN j->>'$.source_ip' END AS source_ip,
+  CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN j->>'$.status' END AS status,
+  CASE WHEN json_type(j, '$.user') = 'VARCHAR' THEN j->>'$.user' END AS "user",
+  CASE WHEN json_type(j, '$.port') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->>'$.port' AS BIGINT) END AS port,
+  CASE WHEN json_type(j, '$.host') = 'VARCHAR' THEN j->>'$.host' END AS host
+FROM j
+"""

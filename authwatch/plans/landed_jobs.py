@@ -55,3 +55,59 @@ def run_validation(spark: SparkSession, landed_path: str, quarantine_dir: str, s
         validated.write.format("noop").mode("overwrite").save()
     landed.quarantine_bad_lines(validated, quarantine_dir)
     return landed.validation_counts(validated)
+
+
+# DuckDB statements of the landed-line readers, used as tests.
+_LANDED_JSON_SQL = r"""
+parsed AS (
+  SELECT landed_path, value,
+    CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM landed_lines WHERE NOT regexp_matches(value, '^\s*$'))
+"""
+
+READ_LANDED_EVENTS_SQL = "WITH " + _LANDED_JSON_SQL + """
+SELECT landed_path,
+  CASE WHEN json_type(j, '$.producer_ts') = 'VARCHAR' THEN j->>'$.producer_ts' END AS producer_ts,
+  CASE WHEN json_type(j, '$.source_ip') = 'VARCHAR' THEN j->>'$.source_ip' END AS source_ip,
+  CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN j->>'$.status' END AS status,
+  CASE WHEN json_type(j, '$.user') = 'VARCHAR' THEN j->>'$.user' END AS "user",
+  CASE WHEN json_type(j, '$.port') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->>'$.port' AS BIGINT) END AS port,
+  CASE WHEN json_type(j, '$.host') = 'VARCHAR' THEN j->>'$.host' END AS host
+FROM parsed
+"""
+
+VALIDATE_LANDED_EVENTS_SQL = "WITH " + _LANDED_JSON_SQL + """
+SELECT landed_path, value,
+  CASE WHEN j IS NULL THEN 'bad_json'
+       WHEN coalesce(json_type(j, '$.source_ip'), '') <> 'VARCHAR' OR j->>'$.source_ip' = ''
+         OR coalesce(json_type(j, '$.status'), '') <> 'VARCHAR' OR j->>'$.status' = '' THEN 'missing_field'
+       ELSE 'ok' END AS outcome
+FROM parsed
+"""
+
+IP_STATUS_COUNTS_SQL = "WITH v AS (" + VALIDATE_LANDED_EVENTS_SQL + """),
+ok AS (SELECT value::JSON->>'$.source_ip' AS source_ip, value::JSON->>'$.status' AS status FROM v WHERE outcome = 'ok')
+SELECT source_ip,
+  count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'accepted') AS accepted,
+  count(*) FILTER (WHERE status = 'invalid_user') AS invalid_user,
+  count(*) FILTER (WHERE status = 'other') AS other,
+  count(*) FILTER (WHERE status NOT IN ('failed', 'accepted', 'invalid_user', 'other')) AS unknown,
+  count(*) FILTER (WHERE status IN ('failed', 'accepted', 'invalid_user', 'other')) AS total
+FROM ok GROUP BY source_ip
+"""
+
+BATCH_REPUTATION_VIEW_SQL = "WITH ev AS (" + READ_LANDED_EVENTS_SQL + r"""),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(producer_ts,
+      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)')
+    THEN try_cast(replace(producer_ts, 'Z', '+00:00') AS TIMESTAMPTZ) END AS ts
+  FROM ev)
+SELECT source_ip,
+  count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'accepted') AS accepted,
+  count(*) FILTER (WHERE status = 'invalid_user') AS invalid_user,
+  count(*) FILTER (WHERE status = 'other') AS other,
+  count(*) AS total, min(ts) AS first_seen, max(ts) AS last_seen
+FROM t GROUP BY source_ip
+"""

@@ -99,3 +99,80 @@ SELECT t.tier_id, t.target_rate, t.hold_seconds,
   round(errors::DECIMAL(38,6), 1)::DOUBLE AS errors
 FROM load_tiers t LEFT JOIN m USING (tier_id)
 """
+
+RECOVER_RUNS_SQL = r"""
+WITH s AS (
+  SELECT *, regexp_extract_all(stdout, 'ELAPSED_SECONDS:\s*([\d.]+)', 1) AS nums FROM job_steps
+  WHERE regexp_matches(name, '^exp1-n(\d+)-run(\d+)') AND start IS NOT NULL AND "end" IS NOT NULL
+    AND stdout IS NOT NULL),
+e AS (SELECT *, list_filter(nums, lambda x: try_cast(x AS DOUBLE) IS NOT NULL) AS ok FROM s)
+SELECT step_id, cluster_id,
+  try_cast(regexp_extract(name, '^exp1-n(\d+)-run(\d+)', 1) AS INTEGER) AS labelled_nodes,
+  try_cast(regexp_extract(name, '^exp1-n(\d+)-run(\d+)', 2) AS INTEGER) AS run_index,
+  try_cast(regexp_extract(name, '^exp1-n(\d+)-run(\d+)', 2) AS INTEGER) = 0 AS warmup,
+  try_cast(ok[1] AS DOUBLE) AS elapsed_seconds,
+  try_cast(nullif(regexp_extract(stdout, '(?s)^.*?records aggregated(\s*:\s*(\d+))?', 2), '') AS BIGINT) AS records,
+  start AS started, "end" AS ended
+FROM e WHERE len(ok) > 0
+"""
+
+RUN_NODE_COUNTS_SQL = "WITH runs AS (" + RECOVER_RUNS_SQL + """),
+n AS (SELECT cluster_id, coalesce(ready, created) AS r, "end" AS e FROM node_lifetimes),
+c AS (
+  SELECT runs.*,
+    (SELECT count(*) FROM n WHERE n.cluster_id = runs.cluster_id AND n.r <= runs.started
+       AND (n.e IS NULL OR n.e > runs.started))::INTEGER AS actual_nodes_start,
+    (SELECT count(*) FROM n WHERE n.cluster_id = runs.cluster_id AND n.r <= runs.ended
+       AND (n.e IS NULL OR n.e > runs.ended))::INTEGER AS actual_nodes_end
+  FROM runs)
+SELECT step_id, cluster_id, labelled_nodes, run_index, warmup, actual_nodes_start, actual_nodes_end,
+  actual_nodes_start = actual_nodes_end AS stable, labelled_nodes = actual_nodes_start AS label_correct,
+  actual_nodes_start = actual_nodes_end AND labelled_nodes = actual_nodes_start AND NOT warmup AS usable,
+  elapsed_seconds, records, started
+FROM c
+"""
+
+RUN_QUALITY_SQL = "WITH f AS (" + RUN_NODE_COUNTS_SQL + """)
+SELECT cluster_id, count(*) AS recovered,
+  count(*) FILTER (WHERE records IS NULL OR records <> 24100000) AS wrong_record_count,
+  count(*) FILTER (WHERE NOT (stable AND label_correct)) AS contaminated,
+  count(*) FILTER (WHERE stable AND label_correct AND warmup) AS warmups,
+  count(*) FILTER (WHERE usable) AS usable
+FROM f GROUP BY cluster_id
+"""
+
+RUNTIME_STATS_SQL = "WITH f AS (" + RUN_NODE_COUNTS_SQL + """)
+SELECT cluster_id, actual_nodes_start AS nodes, count(*) AS runs, median(elapsed_seconds) AS median_seconds,
+  min(elapsed_seconds) AS min_seconds, max(elapsed_seconds) AS max_seconds
+FROM f WHERE usable GROUP BY ALL
+"""
+
+BENCHMARK_RUN_REPORT_SQL = "WITH s AS (" + RUNTIME_STATS_SQL + """)
+SELECT *, arg_min(median_seconds, nodes) OVER (PARTITION BY cluster_id) / median_seconds AS speedup,
+  CASE WHEN nodes <> 0 THEN arg_min(median_seconds, nodes) OVER (PARTITION BY cluster_id) / median_seconds / nodes END
+    AS efficiency
+FROM s
+"""
+
+SCALING_SUMMARY_SQL = "SELECT cluster_id, nodes, median_seconds, speedup, efficiency FROM (" + BENCHMARK_RUN_REPORT_SQL + ")"
+
+WARMUP_EFFECT_SQL = "WITH f AS (" + RUN_NODE_COUNTS_SQL + """)
+SELECT cluster_id, actual_nodes_start AS nodes, median(elapsed_seconds) AS median_including,
+  median(elapsed_seconds) FILTER (WHERE NOT warmup) AS median_excluding,
+  median(elapsed_seconds) - median(elapsed_seconds) FILTER (WHERE NOT warmup) AS delta
+FROM f WHERE stable AND label_correct GROUP BY ALL HAVING count(*) FILTER (WHERE NOT warmup) > 0
+"""
+
+HANDLER_SUMMARIES_SQL = """
+SELECT ts, log_stream, request_id,
+  try_cast(message::JSON->>'$.processed' AS BIGINT) AS processed,
+  try_cast(message::JSON->>'$.counted_failed' AS BIGINT) AS counted_failed,
+  try_cast(message::JSON->>'$.alerts_checked' AS BIGINT) AS alerts_checked,
+  try_cast(message::JSON->>'$.ddb_calls' AS BIGINT) AS ddb_calls,
+  try_cast(message::JSON->>'$.ddb_calls_before_optimisation' AS BIGINT) AS ddb_calls_before_optimisation,
+  try_cast(message::JSON->>'$.lag_ms_p50' AS DOUBLE) AS lag_ms_p50,
+  try_cast(message::JSON->>'$.lag_ms_p95' AS DOUBLE) AS lag_ms_p95,
+  try_cast(message::JSON->>'$.lag_ms_max' AS DOUBLE) AS lag_ms_max
+FROM handler_logs
+WHERE json_valid(message) AND json_type(message) = 'OBJECT' AND json_exists(message, '$.processed')
+"""
