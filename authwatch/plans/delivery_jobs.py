@@ -100,3 +100,100 @@ SELECT delivery_id, position, sequence_number, partition_key, arrival, j IS NOT
   CASE WHEN json_type(j, '$.host') = 'VARCHAR' THEN j->>'$.host' END AS host
 FROM j
 """
+
+# The handler's rules stated directly: every probe sums, by a correlated join,
+# the counts of all deliveries up to and including its own.
+_HANDLER_FAILURES_SQL = "WITH rec AS (" + DECODE_DELIVERY_RECORDS_SQL + r"""),
+dl AS (SELECT delivery_id, invoked_at FROM deliveries),
+f AS (
+  SELECT rec.*, dl.invoked_at, epoch_us(try_cast(replace(producer_ts, 'Z', '+00:00') AS TIMESTAMPTZ)) AS us
+  FROM rec JOIN dl USING (delivery_id)
+  WHERE decoded AND status = 'failed' AND source_ip <> ''
+    AND regexp_full_match(producer_ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z')),
+fb AS (SELECT *, (us - us % 30000000) // 1000000 AS bucket FROM f WHERE us IS NOT NULL),
+probes AS (
+  SELECT delivery_id, any_value(invoked_at) AS invoked_at, source_ip, count(*) AS failures,
+    max(bucket) AS newest_bucket, arg_min(producer_ts, (-bucket, position)) AS first_ts
+  FROM fb GROUP BY delivery_id, source_ip),
+counts AS (SELECT delivery_id, invoked_at, source_ip, bucket, count(*) AS c FROM fb GROUP BY ALL),
+sums AS (
+  SELECT p.*, (SELECT coalesce(sum(c.c), 0) FROM counts c
+      WHERE c.source_ip = p.source_ip AND c.bucket BETWEEN p.newest_bucket - 270 AND p.newest_bucket
+        AND (c.invoked_at < p.invoked_at OR (c.invoked_at = p.invoked_at AND c.delivery_id <= p.delivery_id)))
+    AS w
+  FROM probes p)
+"""
+
+DELIVERY_NEWEST_BUCKETS_SQL = "WITH " + _HANDLER_FAILURES_SQL[5:] + """
+SELECT delivery_id, source_ip, failures, newest_bucket, first_ts FROM probes
+"""
+
+DELIVERY_ALERTS_SQL = "WITH " + _HANDLER_FAILURES_SQL[5:] + """
+SELECT source_ip, newest_bucket - 270 AS window_start,
+  arg_min(w, (invoked_at, delivery_id))::BIGINT AS window_count,
+  arg_min(first_ts, (invoked_at, delivery_id)) AS first_seen_ts,
+  arg_min(delivery_id, (invoked_at, delivery_id)) AS delivery_id
+FROM sums WHERE w >= 50 GROUP BY ALL
+"""
+
+DELIVERY_SUMMARY_SQL = "WITH " + _HANDLER_FAILURES_SQL[5:] + """,
+lag AS (
+  SELECT delivery_id, count(*) AS n, count(DISTINCT (source_ip, bucket)) AS groups, count(DISTINCT source_ip) AS ips,
+    list_sort(list(((epoch_us(invoked_at) - us)::DECIMAL(38, 6) / 1000))) AS lags
+  FROM fb GROUP BY delivery_id),
+chk AS (SELECT delivery_id, count(*) FILTER (WHERE w >= 50) AS alerts_checked FROM sums GROUP BY delivery_id)
+SELECT d.delivery_id, d.invoked_at, len(d.records)::BIGINT AS processed, coalesce(l.n, 0) AS counted_failed,
+  coalesce(l.groups, 0) AS groups, coalesce(l.ips, 0) AS ips, coalesce(c.alerts_checked, 0) AS alerts_checked,
+  round(l.lags[least(l.n - 1, floor(0.5 * l.n)::BIGINT) + 1], 1)::DOUBLE AS lag_ms_p50,
+  round(l.lags[least(l.n - 1, floor(0.95 * l.n)::BIGINT) + 1], 1)::DOUBLE AS lag_ms_p95,
+  round(l.lags[l.n], 1)::DOUBLE AS lag_ms_max
+FROM deliveries d LEFT JOIN lag l USING (delivery_id) LEFT JOIN chk c USING (delivery_id)
+"""
+
+ALERT_RULE_COMPARISON_SQL = "WITH " + _HANDLER_FAILURES_SQL[5:] + """,
+bc AS (SELECT source_ip, bucket, count(*) AS c FROM fb GROUP BY ALL),
+rule_a AS (
+  SELECT a.source_ip, a.bucket - 270 AS window_start, sum(b.c) AS n
+  FROM bc a JOIN bc b ON a.source_ip = b.source_ip AND b.bucket BETWEEN a.bucket - 270 AND a.bucket
+  GROUP BY ALL HAVING sum(b.c) >= 50),
+rule_b AS (
+  SELECT source_ip, newest_bucket - 270 AS window_start, arg_min(w, (invoked_at, delivery_id)) AS n
+  FROM sums WHERE w >= 50 GROUP BY ALL)
+SELECT coalesce(a.source_ip, b.source_ip) AS source_ip, coalesce(a.window_start, b.window_start) AS window_start,
+  a.n IS NOT NULL AS in_rule_a, b.n IS NOT NULL AS in_rule_b, a.n::BIGINT AS rule_a_count, b.n::BIGINT AS rule_b_count
+FROM rule_a a FULL JOIN rule_b b ON a.source_ip = b.source_ip AND a.window_start = b.window_start
+"""
+
+BATCHING_ALERTS_SQL = r"""
+WITH e AS (
+  SELECT *, (row_number() OVER (ORDER BY landed_at, producer_ts NULLS FIRST, source_ip NULLS FIRST,
+      status NULLS FIRST, "user" NULLS FIRST, port NULLS FIRST, host NULLS FIRST) - 1) AS pos
+  FROM auth_events),
+f AS (
+  SELECT pos // 100 AS delivery, pos, source_ip, producer_ts,
+    epoch_us(try_cast(replace(producer_ts, 'Z', '+00:00') AS TIMESTAMPTZ)) AS us
+  FROM e WHERE status = 'failed' AND source_ip <> ''
+    AND regexp_full_match(producer_ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z')),
+fb AS (SELECT *, (us - us % 30000000) // 1000000 AS bucket FROM f WHERE us IS NOT NULL),
+probes AS (
+  SELECT delivery, source_ip, max(bucket) AS nb, arg_min(producer_ts, (-bucket, pos)) AS first_ts
+  FROM fb GROUP BY ALL),
+counts AS (SELECT delivery, source_ip, bucket, count(*) AS c FROM fb GROUP BY ALL),
+sums AS (
+  SELECT p.*, (SELECT sum(c.c) FROM counts c WHERE c.source_ip = p.source_ip
+      AND c.bucket BETWEEN p.nb - 270 AND p.nb AND c.delivery <= p.delivery) AS w
+  FROM probes p)
+SELECT source_ip, nb - 270 AS window_start, arg_min(w, delivery)::BIGINT AS window_count,
+  arg_min(first_ts, delivery) AS first_seen_ts, min(delivery)::BIGINT AS delivery
+FROM sums WHERE w >= 50 GROUP BY ALL
+"""
+
+SPEED_LAYER_STATE_SQL = "WITH alerts AS (" + DELIVERY_ALERTS_SQL + "), " + _HANDLER_FAILURES_SQL[5:] + """
+SELECT source_ip, bucket, NULL::VARCHAR AS kind, count(*) AS count, bucket + 360 AS ttl,
+  NULL::BIGINT AS window_start, NULL::BIGINT AS window_count, NULL::VARCHAR AS first_seen_ts
+FROM fb GROUP BY source_ip, bucket
+UNION ALL
+SELECT source_ip, window_start + 10000000000, 'alert', NULL, window_start + 3600, window_start, window_count,
+  first_seen_ts
+FROM alerts
+"""
