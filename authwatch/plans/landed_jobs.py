@@ -8,6 +8,7 @@ from authwatch.operators import quality as qa
 from authwatch.operators import reputation as rep
 from authwatch.sources import landed
 from authwatch.sources.encode import encode_event_records as _encode
+from authwatch.plans.reputation_jobs import IP_REPUTATION_SQL as IP_REPUTATION_SQL_REF
 from authwatch.session import table
 
 
@@ -111,3 +112,44 @@ SELECT source_ip,
   count(*) AS total, min(ts) AS first_seen, max(ts) AS last_seen
 FROM t GROUP BY source_ip
 """
+
+RECONCILE_REPUTATION_SQL = "WITH l AS (" + IP_REPUTATION_SQL_REF + "), r AS (" + BATCH_REPUTATION_VIEW_SQL + """),
+j AS (
+  SELECT l.source_ip AS lip, r.source_ip AS rip, l.failed AS lf, l.accepted AS la, l.invalid_user AS li,
+    l.other AS lo, l.total AS lt, r.failed AS rf, r.accepted AS ra, r.invalid_user AS ri, r.other AS ro,
+    r.total AS rt, l.total IS NOT NULL AS inl, r.total IS NOT NULL AS inr
+  FROM l FULL JOIN r ON l.source_ip IS NOT DISTINCT FROM r.source_ip),
+d AS (
+  SELECT coalesce(lip, rip) AS source_ip,
+    CASE WHEN inl AND inr THEN 'both' WHEN inl THEN 'left_only' ELSE 'right_only' END AS side,
+    CASE WHEN inl AND inr THEN list_filter([
+      CASE WHEN lf IS DISTINCT FROM rf THEN 'failed' END, CASE WHEN la IS DISTINCT FROM ra THEN 'accepted' END,
+      CASE WHEN li IS DISTINCT FROM ri THEN 'invalid_user' END, CASE WHEN lo IS DISTINCT FROM ro THEN 'other' END,
+      CASE WHEN lt IS DISTINCT FROM rt THEN 'total' END], lambda x: x IS NOT NULL) ELSE [] END AS differing,
+    lf AS left_failed, lt AS left_total, rf AS right_failed, rt AS right_total
+  FROM j)
+SELECT * FROM d WHERE side <> 'both' OR len(differing) > 0
+"""
+
+LANDED_SCHEMA_CHECK_SQL = r"""
+WITH o AS (
+  SELECT value::JSON AS j FROM landed_lines
+  WHERE NOT regexp_matches(value, '^\s*$') AND json_valid(value) AND json_type(value) = 'OBJECT'),
+k AS (SELECT unnest(json_keys(j)) AS field, j FROM o),
+t AS (SELECT field, json_type(j, '$."' || field || '"') AS kind FROM k),
+g AS (
+  SELECT field, count(*) FILTER (WHERE kind <> 'NULL') AS n,
+    count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT')) AS ints,
+    count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS nums,
+    count(*) FILTER (WHERE kind = 'BOOLEAN') AS bools
+  FROM t GROUP BY field),
+s AS (
+  SELECT field, CASE WHEN n = 0 THEN NULL WHEN ints = n THEN 'bigint' WHEN nums = n THEN 'double'
+    WHEN bools = n THEN 'boolean' ELSE 'string' END AS inferred_type FROM g),
+c(field, expected_type) AS (VALUES ('producer_ts', 'string'), ('source_ip', 'string'), ('status', 'string'),
+  ('user', 'string'), ('port', 'bigint'), ('host', 'string'))
+SELECT coalesce(s.field, c.field) AS field, s.inferred_type, c.expected_type,
+  CASE WHEN s.field IS NULL THEN 'missing' WHEN c.field IS NULL THEN 'extra'
+       WHEN s.inferred_type IS NULL OR s.inferred_type = c.expected_type THEN 'ok' ELSE 'mismatch' END AS status
+FROM s FULL JOIN c ON s.field = c.field
+"""
