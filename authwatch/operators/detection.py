@@ -43,14 +43,27 @@ def bucket_counts(failures: DataFrame, params: DetectionParams = DEFAULT) -> Dat
     )
 
 
-def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_seconds: int = 86_400) -> DataFrame:
     """For each occupied bucket, the IP's failures over the N buckets ending there.
 
     A range frame over the bucket start handles sparse buckets: empty buckets
-    inside the frame simply add nothing.
+    inside the frame simply add nothing.  The frame runs per (IP, chunk of
+    ``chunk_seconds``) rather than per IP, so no task holds more than one
+    chunk of one IP's buckets however long its history; the buckets within
+    (N-1)*B before a chunk starts are copied into it, as its first windows
+    reach back across the boundary, and only the chunk's own buckets are kept.
     """
-    frame = Window.partitionBy("source_ip").orderBy("bucket").rangeBetween(-params.window_span, 0)
-    return counts.withColumn("window_sum", F.sum("count").over(frame))
+    if chunk_seconds % params.bucket_seconds or chunk_seconds <= params.window_span:
+        raise ValueError("chunk_seconds must be a multiple of the bucket width longer than a window")
+    chunk = F.floor(F.col("bucket") / F.lit(chunk_seconds)).cast("bigint")
+    reach = F.floor((F.col("bucket") + F.lit(params.window_span)) / F.lit(chunk_seconds)).cast("bigint")
+    copies = counts.select(
+        "*", chunk.alias("_home"),
+        F.explode(F.when(reach > chunk, F.array(chunk, reach)).otherwise(F.array(chunk))).alias("_chunk"),
+    )
+    frame = Window.partitionBy("source_ip", "_chunk").orderBy("bucket").rangeBetween(-params.window_span, 0)
+    summed = copies.withColumn("window_sum", F.sum("count").over(frame))
+    return summed.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
 
 
 def _kth_failure_time(failures: DataFrame, alerts: DataFrame, threshold: int) -> DataFrame:

@@ -71,3 +71,11 @@ def test_input_order_and_partitioning_do_not_matter(spark, sf_mid):
     b = det.threshold_alerts(det.event_failures(events.repartition(13).orderBy("host")))
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_chunk_boundaries_do_not_change_window_sums(spark, sf_mid):
+    counts = det.bucket_counts(det.event_failures(spark.read.parquet(f"{sf_mid}/auth_events.parquet")))
+    fine = det.trailing_counts(counts, chunk_seconds=300)
+    coarse = det.trailing_counts(counts)
+    assert fine.count() == counts.count()
+    assert fine.exceptAll(coarse).count() == 0 and coarse.exceptAll(fine).count() == 0
