@@ -130,12 +130,14 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
             if total >= threshold:
                 done.add(start)
                 out.append((ip, start, total, table[end][1]))
-        if lateness_seconds is not None and state.getCurrentWatermarkMs() > 0:
-            horizon = state.getCurrentWatermarkMs() // 1000 - lateness_seconds - span - step
+        watermark_ms = state.getCurrentWatermarkMs() if lateness_seconds is not None else 0
+        if watermark_ms > 0:
+            horizon = watermark_ms // 1000 - lateness_seconds - span - step
             table = {b: v for b, v in table.items() if b >= horizon}
             done = {s for s in done if s >= horizon - span}
             newest = max(table) if table else horizon
-            state.setTimeoutTimestamp((newest + span + step + lateness_seconds) * 1000)
+            expiry_ms = (newest + span + step + lateness_seconds) * 1000
+            state.setTimeoutTimestamp(max(expiry_ms, watermark_ms + 1))
         keys = sorted(table)
         state.update((keys, [table[b][0] for b in keys], [table[b][1] for b in keys], sorted(done)))
         if out:

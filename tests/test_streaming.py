@@ -143,3 +143,32 @@ def test_speed_layer_stream_matches_the_handler(spark, sf_mid, scratch):
     want = dlv.speed_layer_table(failures, dlv.delivery_alerts(failures))
     _same(handler.read_speed_table(spark, f"{scratch}/speed"), want)
     _same(handler.read_summaries(spark, f"{scratch}/speed"), dlv.delivery_summary(deliveries, failures))
+
+
+def test_lateness_bound_drops_and_reports_late_rows(spark, sf_mid, scratch):
+    events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
+    src = f"{scratch}/days"
+    _split_by_day(events, src)
+    q = counts.run_bucket_counts(table_stream(spark, src, 1), f"{scratch}/counts", f"{scratch}/ck",
+                                 allowed_lateness="60 seconds")
+    dropped = counts.dropped_by_watermark(q)
+    got = counts.read_bucket_counts(spark, f"{scratch}/counts")
+    full = det.bucket_counts(det.event_failures(events))
+    assert dropped > 0
+    missing = full.join(got, ["source_ip", "bucket", "count"], "left_anti").count()
+    assert missing > 0
+    assert got.join(full, ["source_ip", "bucket"], "left_anti").count() == 0
+
+
+def test_first_alerts_with_state_expiry(spark, sf_mid, scratch):
+    events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
+    src = f"{scratch}/days"
+    _split_by_day(events, src)
+    alerts.run_first_alerts(table_stream(spark, src, 2), f"{scratch}/first", f"{scratch}/ck",
+                            allowed_lateness_seconds=3600)
+    got = spark.read.parquet(f"{scratch}/first")
+    keys = ["source_ip", "window_start"]
+    batch = det.threshold_alerts(det.event_failures(events))
+    assert got.count() > 0
+    assert got.count() == got.select(*keys).distinct().count()
+    assert got.select(*keys).join(batch, keys, "left_anti").count() == 0
