@@ -172,3 +172,17 @@ def test_first_alerts_with_state_expiry(spark, sf_mid, scratch):
     assert got.count() > 0
     assert got.count() == got.select(*keys).distinct().count()
     assert got.select(*keys).join(batch, keys, "left_anti").count() == 0
+
+
+def test_master_range_read_prunes_days(spark, sf_small, scratch):
+    from authwatch.sources.landed import read_master_between
+
+    path = f"{sf_small}/auth_events.parquet"
+    landing.land_events(table_stream(spark, path), f"{scratch}/master", f"{scratch}/ck")
+    got = read_master_between(spark, f"{scratch}/master", landing.LANDED_SCHEMA,
+                              "2026-01-01T00:00:00Z", "2026-01-02T00:00:00Z")
+    want = spark.read.parquet(path).where(
+        "landed_at >= timestamp'2026-01-01 00:00:00' AND landed_at < timestamp'2026-01-02 00:00:00'")
+    assert want.count() > 0
+    _same(got.drop("dt", "hour"), want)
+    assert "PartitionFilters: [isnotnull(dt" in got._jdf.queryExecution().executedPlan().toString()
