@@ -8,7 +8,7 @@ from authwatch.operators import quality as qa
 from authwatch.operators import reputation as rep
 from authwatch.sources import landed
 from authwatch.sources.encode import encode_event_records as _encode
-from authwatch.plans.reputation_jobs import IP_REPUTATION_SQL as IP_REPUTATION_SQL_REF
+from authwatch.plans import reputation_jobs
 from authwatch.session import table
 
 
@@ -113,7 +113,7 @@ SELECT source_ip,
 FROM t GROUP BY source_ip
 """
 
-RECONCILE_REPUTATION_SQL = "WITH l AS (" + IP_REPUTATION_SQL_REF + "), r AS (" + BATCH_REPUTATION_VIEW_SQL + """),
+RECONCILE_REPUTATION_SQL = "WITH l AS (" + reputation_jobs.IP_REPUTATION_SQL + "), r AS (" + BATCH_REPUTATION_VIEW_SQL + """),
 j AS (
   SELECT l.source_ip AS lip, r.source_ip AS rip, l.failed AS lf, l.accepted AS la, l.invalid_user AS li,
     l.other AS lo, l.total AS lt, r.failed AS rf, r.accepted AS ra, r.invalid_user AS ri, r.other AS ro,

@@ -24,7 +24,7 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _first_half(spark, src, scratch):
+def _first_half(src):
     """Copy the first half of the day files to a watched folder; the rest arrive after a restart."""
     files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(f"{src}/{f}"))
     return files[: len(files) // 2], files[len(files) // 2:]
@@ -34,7 +34,7 @@ def test_counts_and_alerts_survive_restart(spark, sf_mid, scratch):
     events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
     src, watched = f"{scratch}/days", f"{scratch}/watched"
     _split_by_day(events, src)
-    early, later = _first_half(spark, src, scratch)
+    early, later = _first_half(src)
     os.makedirs(watched)
     for f in early:
         os.link(f"{src}/{f}", f"{watched}/{f}")
