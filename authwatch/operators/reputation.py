@@ -127,3 +127,11 @@ def ip_status_counts(validated: DataFrame) -> DataFrame:
         F.count_if(~known).alias("unknown"),
         F.count_if(known).alias("total"),
     )
+
+
+def reputation_tsv_lines(counts: DataFrame) -> DataFrame:
+    """Counts-only reputation rendered as the map-reduce job's output lines:
+    source_ip, failed, accepted, invalid_user, other and total joined by tabs,
+    no header."""
+    cols = ["source_ip", "failed", "accepted", "invalid_user", "other", "total"]
+    return counts.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in cols]).alias("line"))

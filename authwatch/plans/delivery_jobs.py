@@ -13,6 +13,7 @@ from authwatch.session import table
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream delivery table, ``deliveries``."""
     return table(spark, tables_dir, "deliveries")
 
 
@@ -21,18 +22,22 @@ def _failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_delivery_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered record decoded from base64 JSON, flagged when it does not decode."""
     return _decode(deliveries(spark, tables_dir)).select(*RECORD_COLUMNS)
 
 
 def delivery_newest_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery and IP, the newest failure bucket and its first record."""
     return dlv.newest_buckets(_failures(spark, tables_dir), ["delivery_id"])
 
 
 def delivery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts the stream handler raises for the recorded batching."""
     return dlv.delivery_alerts(_failures(spark, tables_dir))
 
 
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-delivery handler telemetry, lag percentiles included."""
     return dlv.delivery_summary(deliveries(spark, tables_dir), _failures(spark, tables_dir))
 
 
@@ -43,6 +48,7 @@ def speed_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records handed over in more than one delivery."""
     return dlv.redelivered_records(_decode(deliveries(spark, tables_dir)))
 
 
@@ -65,6 +71,7 @@ def alert_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batching_alerts(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
+    """The handler's alerts had the events been delivered in batches of batch_size."""
     return dlv.batching_alerts(table(spark, tables_dir, "auth_events"), batch_size)
 
 

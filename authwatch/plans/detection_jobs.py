@@ -9,20 +9,24 @@ from authwatch.session import table
 
 
 def failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of the event table with their 30 s bucket."""
     return det.event_failures(table(spark, tables_dir, "auth_events"))
 
 
 def bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per IP and 30 s bucket, with expiry."""
     return det.bucket_counts(failures(spark, tables_dir))
 
 
 def trailing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occupied bucket, the IP's failures over the window ending there."""
     return det.trailing_counts(det.bucket_counts(failures(spark, tables_dir))).select(
         "source_ip", "bucket", "window_sum"
     )
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every IP and sliding window whose failures reach the threshold."""
     return det.threshold_alerts(failures(spark, tables_dir))
 
 

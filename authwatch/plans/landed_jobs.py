@@ -13,32 +13,44 @@ from authwatch.session import table
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw landed NDJSON line table, ``landed_lines``."""
     return table(spark, tables_dir, "landed_lines")
 
 
 def read_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines read with the fixed six-field event schema."""
     return landed.parse_landed_events(landed_lines(spark, tables_dir))
 
 
 def validate_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed line labelled ok, bad_json or missing_field."""
     return landed.validate_landed_lines(landed_lines(spark, tables_dir))
 
 
 def ip_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts-only reputation over validated lines, unknown statuses apart."""
     return rep.ip_status_counts(landed.validated_events(landed_lines(spark, tables_dir)))
 
 
+def reputation_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated landed lines counted per IP, as headerless tab-separated lines."""
+    return rep.reputation_tsv_lines(rep.ip_status_counts(landed.validated_events(landed_lines(spark, tables_dir))))
+
+
 def landed_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type of every landed key compared with the event contract."""
     return qa.landed_schema_check(landed_lines(spark, tables_dir))
 
 
 def reconcile_reputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed diff of the reputation from typed events and from landed JSON."""
     left = rep.ip_reputation(table(spark, tables_dir, "auth_events"))
     right = rep.ip_reputation(landed.parse_landed_events(landed_lines(spark, tables_dir)))
     return qa.reconcile_views(left, right)
 
 
 def encode_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events as keyed JSON records with explicit nulls."""
     return _encode(table(spark, tables_dir, "auth_events"))
 
 
@@ -153,3 +165,7 @@ SELECT coalesce(s.field, c.field) AS field, s.inferred_type, c.expected_type,
        WHEN s.inferred_type IS NULL OR s.inferred_type = c.expected_type THEN 'ok' ELSE 'mismatch' END AS status
 FROM s FULL JOIN c ON s.field = c.field
 """
+
+REPUTATION_TSV_SQL = "WITH c AS (" + IP_STATUS_COUNTS_SQL + """)
+SELECT concat_ws(chr(9), source_ip, failed, accepted, invalid_user, other, total) AS line FROM c
+"""

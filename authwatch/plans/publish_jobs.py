@@ -52,6 +52,8 @@ def run_batch_layer(spark: SparkSession, landed_path: str, out_dir: str, **optio
 
 
 def batch_reputation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reputation view recomputed from landed lines and published under
+    the shared folder: compacted Parquet, a ranked CSV copy and a SQL view."""
     run = new_run_dir(spark, "reputation-view")
     result = publish_reputation(spark, landed_view(spark, tables_dir), f"{run}/view",
                                 table_name="ip_reputation_view", csv_dir=f"{run}/csv")
@@ -59,6 +61,8 @@ def batch_reputation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-node-count scaling table; per-run flags, quality counts and the
+    warm-up effect are written beside it."""
     run = new_run_dir(spark, "benchmark-report")
     flagged = tel.run_node_counts(tel.recover_runs(table(spark, tables_dir, "job_steps")),
                                   table(spark, tables_dir, "node_lifetimes"))
@@ -71,6 +75,7 @@ def benchmark_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_sweep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per load tier, also written as a one-file CSV with a header."""
     report = telemetry_jobs.rate_sweep_table(spark, tables_dir)
     run = new_run_dir(spark, "rate-sweep")
     write_single_csv(report, f"{run}/report", [F.col("tier_id")])

@@ -57,35 +57,43 @@ WHERE landed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND landed_at < TIMESTAM
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed event table, ``auth_events``."""
     return table(spark, tables_dir, "auth_events")
 
 
 def ip_reputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-history reputation per source IP: status counts, total, first and last seen."""
     return rep.ip_reputation(events(spark, tables_dir))
 
 
 def top_offenders(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """The top_n IPs of the reputation view by failed logins, ranked."""
     return rep.top_offenders(rep.ip_reputation(events(spark, tables_dir)), top_n)
 
 
 def repeat_offenders(spark: SparkSession, tables_dir: str, min_failed: int = 50,
                      limit: int | None = None) -> DataFrame:
+    """IPs with at least min_failed failures, as served to analysts."""
     return rep.repeat_offenders(rep.ip_reputation(events(spark, tables_dir)), min_failed, limit)
 
 
 def top_failed_ips(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """Failures first, then count and rank IPs: a quick smoke ranking."""
     return rep.top_failed_ips(events(spark, tables_dir), top_n)
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per exact status value, the four known statuses always listed."""
     return rep.status_distribution(events(spark, tables_dir))
 
 
 def event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record count and exact number of distinct source IPs."""
     return rep.event_totals(events(spark, tables_dir))
 
 
 def unknown_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses outside the four known words, with their events and distinct IPs."""
     return rep.unknown_status_report(events(spark, tables_dir))
 
 

@@ -17,26 +17,32 @@ def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recover_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark runs recovered from step names and captured output."""
     return _runs(spark, tables_dir)
 
 
 def run_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes serving at each run's start and end, with stability and label flags."""
     return _flagged(spark, tables_dir)
 
 
 def run_quality(spark: SparkSession, tables_dir: str, expected_records: int = 24_100_000) -> DataFrame:
+    """Per cluster: recovered, anomalous, contaminated, warm-up and usable runs."""
     return tel.run_quality(_flagged(spark, tables_dir), expected_records)
 
 
 def runtime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable runs per cluster and node count: median, min and max seconds."""
     return tel.runtime_stats(_flagged(spark, tables_dir))
 
 
 def scaling_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speedup and efficiency against the smallest node count per cluster."""
     return tel.scaling_summary(tel.runtime_stats(_flagged(spark, tables_dir)))
 
 
 def warmup_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median runtime with and without warm-up runs."""
     return tel.warmup_effect(_flagged(spark, tables_dir))
 
 
@@ -46,18 +52,22 @@ def benchmark_scaling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def handler_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream handler's per-invocation JSON summaries."""
     return tel.handler_summaries(table(spark, tables_dir, "handler_logs"))
 
 
 def tier_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric points matched to the load tiers whose widened range holds them."""
     return tel.tier_points(table(spark, tables_dir, "metric_points"), table(spark, tables_dir, "load_tiers"))
 
 
 def tier_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row of service metrics per load tier."""
     return tel.tier_metrics(table(spark, tables_dir, "metric_points"), table(spark, tables_dir, "load_tiers"))
 
 
 def lag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tier, the batch lag percentiles rolled up."""
     summaries = tel.handler_summaries(table(spark, tables_dir, "handler_logs"))
     return tel.lag_rollup(summaries, table(spark, tables_dir, "load_tiers"))
 
