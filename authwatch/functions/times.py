@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
 # The stream handler accepts only the fractional, Z-suffixed form.
 HANDLER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
-_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # Month abbreviations of syslog headers, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -25,15 +24,20 @@ def _c(col) -> Column:
 
 
 def event_time(col) -> Column:
-    """producer_ts text -> timestamp, or null when it is not a valid UTC time."""
+    """producer_ts text -> timestamp, or null when it is not a valid UTC time.
+
+    The pattern fixes the exact shape (with an explicit UTC offset); a plain
+    cast then reads it, rejecting impossible dates and clocks.  The cast is
+    several times cheaper per row than a formatter-based parse.
+    """
     text = _c(col)
-    return F.when(text.rlike(EVENT_TS_PATTERN), F.try_to_timestamp(text, F.lit(_ISO_FORMAT)))
+    return F.when(text.rlike(EVENT_TS_PATTERN), text.try_cast("timestamp"))
 
 
 def handler_time(col) -> Column:
     """producer_ts text as the stream handler reads it (fraction and Z required)."""
     text = _c(col)
-    return F.when(text.rlike(HANDLER_TS_PATTERN), F.try_to_timestamp(text, F.lit(_ISO_FORMAT)))
+    return F.when(text.rlike(HANDLER_TS_PATTERN), text.try_cast("timestamp"))
 
 
 def floor_seconds(ts, seconds: int) -> Column:
