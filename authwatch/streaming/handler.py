@@ -31,14 +31,22 @@ from authwatch.sources.deliveries import counted_failures, decode_delivery_recor
 from authwatch.streaming.common import read_store, run_to_end, write_batch
 
 DEFAULT = DetectionParams()
-DELTA_SCHEMA = "source_ip string, bucket bigint, count bigint"
+DELTA_SCHEMA = "source_ip string, bucket bigint, count bigint, day bigint"
+DAY = 86_400
 ALERT_SCHEMA = "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, delivery_id bigint"
 KEYS, ORDER = ["delivery_id", "invoked_at"], ["invoked_at", "delivery_id"]
 
 
 def _prior_counts(spark: SparkSession, delta_log: str, batch_id: int, needed: DataFrame) -> DataFrame:
-    """Running counts before this micro-batch, for the buckets its probes read."""
-    earlier = read_store(spark, delta_log, DELTA_SCHEMA).where(F.col("batch") < batch_id)
+    """Running counts before this micro-batch, for the buckets its probes read.
+
+    Deltas are partitioned by epoch day; only the days the probes reach are
+    listed and read."""
+    bounds = needed.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], "source_ip string, bucket bigint, count bigint")
+    days = list(range(bounds["lo"] // DAY, bounds["hi"] // DAY + 1))
+    earlier = read_store(spark, delta_log, DELTA_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
     wanted = earlier.join(needed, ["source_ip", "bucket"], "left_semi")
     return wanted.groupBy("source_ip", "bucket").agg(F.sum("count").alias("count"))
 
@@ -63,8 +71,9 @@ def run_speed_layer(deliveries: DataFrame, out_dir: str, checkpoint: str, params
         fresh = fresh.join(earlier.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_anti")
         write_batch(fresh, alert_log, batch_id)
         write_batch(dlv.delivery_summary(batch, failures, params, sums), summary_log, batch_id)
-        deltas = failures.groupBy("source_ip", "bucket").agg(F.count(F.lit(1)).alias("count"))
-        write_batch(deltas, delta_log, batch_id)
+        deltas = failures.groupBy("source_ip", "bucket").agg(F.count(F.lit(1)).alias("count")).withColumn(
+            "day", F.floor(F.col("bucket") / DAY).cast("bigint"))
+        write_batch(deltas.repartition("day"), delta_log, batch_id, partition_by=["day"])
         sums.unpersist()
         failures.unpersist()
 

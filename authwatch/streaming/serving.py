@@ -63,12 +63,19 @@ def run_priority_view(events: DataFrame, out_dir: str, checkpoint: str, as_of: i
         failures.unpersist()
         write_batch(ip_reputation(batch), rep_log, batch_id)
         now = time.monotonic()
-        if "t" not in last_refresh or now - last_refresh["t"] >= refresh_seconds:
-            write_batch(merge_partial_reputation(read_store(spark, rep_log, PARTIAL_SCHEMA)), snap_log, batch_id)
-            last_refresh["t"] = now
         snaps = read_store(spark, snap_log, PARTIAL_SCHEMA)
-        newest = snaps.agg(F.max("batch")).first()[0]
-        reputation = snaps.where(F.col("batch") == newest).drop("batch")
+        newest = snaps.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if newest is None or "t" not in last_refresh or now - last_refresh["t"] >= refresh_seconds:
+            # The newest snapshot plus the partials written after it: the merge
+            # reads what changed since, not the whole history.
+            partials = read_store(spark, rep_log, PARTIAL_SCHEMA)
+            if newest is not None:
+                base = snaps.where(F.col("batch") == newest)
+                partials = base.unionByName(partials.where(F.col("batch") > newest))
+            write_batch(merge_partial_reputation(partials.drop("batch")), snap_log, batch_id)
+            last_refresh["t"] = now
+            newest = batch_id
+        reputation = read_store(spark, snap_log, PARTIAL_SCHEMA).where(F.col("batch") == newest).drop("batch")
         view = priority_view(reputation, read_window_alerts(spark, out_dir), as_of, params, min_failed, limit)
         write_batch(view, view_log, batch_id)
 
