@@ -25,7 +25,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Whole log files as ``(log_file, line_no, value)``: each file is read as
     one text value and split, so numbering is exact.  Suited to log files of
     ordinary size (a file must fit in one task)."""
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     split = files.select(
         F.col("_metadata.file_path").alias("log_file"),
         F.posexplode(F.split(F.regexp_replace(F.make_valid_utf8("value"), r"\n\z", ""), "\n")).alias("pos", "value"),
