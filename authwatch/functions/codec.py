@@ -77,8 +77,3 @@ def typed_field(obj, key: str, sql_type: str) -> Column:
 def event_fields(obj) -> list[Column]:
     """The six event columns out of a parsed JSON object column."""
     return [typed_field(obj, name, t).alias(name) for name, t in EVENT_FIELDS]
-
-
-def has_key(obj, key: str) -> Column:
-    """True when the JSON object holds the key (even with a null value)."""
-    return F.variant_get(_c(obj), _path(key), "variant").isNotNull()

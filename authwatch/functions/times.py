@@ -47,9 +47,6 @@ def floor_seconds(ts, seconds: int) -> Column:
     return ((us - F.pmod(us, width)) / F.lit(1_000_000)).cast("bigint")
 
 
-def epoch_to_ts(seconds) -> Column:
-    return F.timestamp_seconds(_c(seconds))
-
 
 def month_number(abbrev) -> Column:
     """1-12 for Jan..Dec (exact case), else null."""
