@@ -195,7 +195,7 @@ def redelivered_records(records: DataFrame) -> DataFrame:
     )
 
 
-def batched_deliveries(events: DataFrame, batch_size: int = 100) -> DataFrame:
+def batched_deliveries(events: DataFrame, batch_size: int = 100, keep: list[str] | None = None) -> DataFrame:
     """Cut events into consecutive deliveries of batch_size rows in landing order.
 
     The order is landed_at, then the six event fields (nulls first); rows
@@ -206,7 +206,7 @@ def batched_deliveries(events: DataFrame, batch_size: int = 100) -> DataFrame:
 
     order = [F.col(c).asc_nulls_first() for c in
              ["landed_at", "producer_ts", "source_ip", "status", "user", "port", "host"]]
-    placed = global_position(events, order, "_pos")
+    placed = global_position(events, order, "_pos", keep)
     return placed.withColumn("delivery", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint")).withColumn(
         "position", F.col("_pos").cast("bigint")
     ).drop("_pos")
@@ -216,7 +216,7 @@ def batching_alerts(events: DataFrame, batch_size: int = 100, params: DetectionP
     """The handler's alerts had the events been delivered in batches of batch_size."""
     from authwatch.functions.times import handler_time
 
-    batches = batched_deliveries(events, batch_size)
+    batches = batched_deliveries(events, batch_size, keep=["producer_ts", "source_ip", "status"])
     us = F.unix_micros(F.col("ts"))
     width = F.lit(params.bucket_seconds * 1_000_000)
     failures = (
