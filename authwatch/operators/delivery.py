@@ -6,10 +6,10 @@ newest bucket it touched in that delivery, summing the N buckets ending
 there, and inserts an alert for a window the first time the sum reaches T.
 
 Here the sequential state is re-expressed declaratively.  Each probe
-(delivery, IP, newest bucket) is expanded into its N bucket keys and unioned
-with the per-delivery bucket counts; a running sum over each (IP, bucket),
-ordered by delivery order with counts before probes, gives every probe the
-count "delivered so far" for each of its buckets.  The shuffle is keyed by
+(delivery, IP, newest bucket) is expanded into its N bucket keys next to the
+per-delivery bucket counts; a running sum over each (IP, bucket), ordered by
+delivery order with counts before probes, gives every probe the count
+"delivered so far" for each of its buckets.  The shuffle is keyed by
 (IP, bucket), so a hot IP is spread over its buckets, and every partition of
 the window holds only the deliveries that touched one 30 s bucket.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.config import DetectionParams
+from authwatch.functions.ranking import global_position
 from authwatch.functions.stats import index_percentile_position, round_tenth
-from authwatch.functions.times import millis_between
+from authwatch.functions.times import handler_time, millis_between
 
 DEFAULT = DetectionParams()
 
@@ -202,8 +203,6 @@ def batched_deliveries(events: DataFrame, batch_size: int = 100, keep: list[str]
     equal in all of them are interchangeable.  Positions come from a parallel
     range sort (see ``global_position``), never a single-partition window.
     """
-    from authwatch.functions.ranking import global_position
-
     order = [F.col(c).asc_nulls_first() for c in
              ["landed_at", "producer_ts", "source_ip", "status", "user", "port", "host"]]
     placed = global_position(events, order, "_pos", keep)
@@ -214,8 +213,6 @@ def batched_deliveries(events: DataFrame, batch_size: int = 100, keep: list[str]
 
 def batching_alerts(events: DataFrame, batch_size: int = 100, params: DetectionParams = DEFAULT) -> DataFrame:
     """The handler's alerts had the events been delivered in batches of batch_size."""
-    from authwatch.functions.times import handler_time
-
     batches = batched_deliveries(events, batch_size, keep=["producer_ts", "source_ip", "status"])
     us = F.unix_micros(F.col("ts"))
     width = F.lit(params.bucket_seconds * 1_000_000)
