@@ -50,10 +50,9 @@ def affected_window_alerts(batch_failures: DataFrame, failure_log: str,
     ends = touched.select(
         "source_ip", F.explode(F.sequence(F.col("bucket"), F.col("bucket") + span, F.lit(step))).alias("_end")
     ).distinct()
-    bounds = batch_failures.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    days = touched_days(batch_failures, span)
+    if not days:
         return spark.createDataFrame([], ALERT_SCHEMA)
-    days = list(range((bounds["lo"] - span) // DAY, (bounds["hi"] + span) // DAY + 1))
     log = read_store(spark, failure_log, FAILURE_SCHEMA).where(F.col("day").isin(days))
     relevant = log.join(needed, ["source_ip", "bucket"], "left_semi").select("source_ip", "ts", "bucket")
     alerts = threshold_alerts(relevant, params)
@@ -62,6 +61,16 @@ def affected_window_alerts(batch_failures: DataFrame, failure_log: str,
     )
 
 
+def touched_days(failures: DataFrame, reach: int) -> list[int]:
+    """Epoch days holding the buckets within ``reach`` seconds of the given
+    failures' buckets: a handful per micro-batch, bounded by the calendar."""
+    near = F.array_distinct(F.array(*[
+        F.floor((F.col("bucket") + offset) / DAY).cast("bigint") for offset in (-reach, 0, reach)
+    ]))
+    rows = failures.select(F.explode(near).alias("d")).distinct().collect()
+    return sorted(r.d for r in rows)
+
+
 def append_failure_log(batch_failures: DataFrame, failure_log: str, batch_id: int) -> None:
     rows = batch_failures.select(
         "source_ip", "ts", "bucket", F.floor(F.col("bucket") / DAY).cast("bigint").alias("day")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from authwatch.config import DetectionParams
 from authwatch.operators import delivery as dlv
 from authwatch.sources.deliveries import counted_failures, decode_delivery_records
+from authwatch.streaming.alerts import touched_days
 from authwatch.streaming.common import read_store, run_to_end, write_batch
 
 DEFAULT = DetectionParams()
@@ -42,10 +43,9 @@ def _prior_counts(spark: SparkSession, delta_log: str, batch_id: int, needed: Da
 
     Deltas are partitioned by epoch day; only the days the probes reach are
     listed and read."""
-    bounds = needed.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    days = touched_days(needed, 0)
+    if not days:
         return spark.createDataFrame([], "source_ip string, bucket bigint, count bigint")
-    days = list(range(bounds["lo"] // DAY, bounds["hi"] // DAY + 1))
     earlier = read_store(spark, delta_log, DELTA_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
     wanted = earlier.join(needed, ["source_ip", "bucket"], "left_semi")
     return wanted.groupBy("source_ip", "bucket").agg(F.sum("count").alias("count"))
