@@ -1,7 +1,7 @@
 """Decoding of wire formats: strict base64, UTF-8 and typed JSON fields.
 
 JSON is parsed once into a VARIANT (``try_parse_json``); each field is then
-taken only when its JSON type is the one the event contract expects, so a
+taken only when its JSON type is the one the event schema expects, so a
 number where a string belongs, or a string where an integer belongs, reads as
 null instead of being coerced.
 """

@@ -11,7 +11,7 @@ def evaluate_once(df: DataFrame, keep: list, computed: list[Column]) -> DataFram
 
     The optimizer pushes later filters below a projection by copying the
     projected expressions into the filter; for parsing (regexes, base64,
-    JSON) that repeats the costliest work per reference.  Columns produced by
+    JSON) that repeats the costliest work for every use.  Columns produced by
     a generator are opaque to that rewrite, so the computed columns are
     emitted through ``inline`` of a one-element array and any filter on them
     stays above.

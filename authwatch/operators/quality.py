@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from authwatch.functions.codec import json_object
 from authwatch.sources.landed import non_blank
 
-# The fixed event contract: field name and type.
-EVENT_CONTRACT = [
+# The fixed event schema: field name and type.
+EVENT_SCHEMA = [
     ("producer_ts", "string"),
     ("source_ip", "string"),
     ("status", "string"),
@@ -23,7 +23,7 @@ COMPARED = ["failed", "accepted", "invalid_user", "other", "total"]
 
 def landed_schema_check(lines: DataFrame) -> DataFrame:
     """Infer each top-level key's type over all landed JSON objects and
-    compare it with the contract.
+    compare it with the fixed event schema.
 
     Keys are read by casting each object to ``map<string, variant>``; the
     per-key aggregate only counts value kinds, so memory stays constant
@@ -57,8 +57,8 @@ def landed_schema_check(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     seen = kinds.select("field", inferred.alias("inferred_type"), F.lit(True).alias("_seen"))
-    contract = lines.sparkSession.createDataFrame(EVENT_CONTRACT, "field string, expected_type string")
-    joined = seen.join(contract, "field", "full")
+    expected = lines.sparkSession.createDataFrame(EVENT_SCHEMA, "field string, expected_type string")
+    joined = seen.join(expected, "field", "full")
     status = (
         F.when(F.col("_seen").isNull(), "missing")
         .when(F.col("expected_type").isNull(), "extra")
@@ -72,7 +72,7 @@ def reconcile_views(left: DataFrame, right: DataFrame, compared: list[str] = COM
     """Keyed diff of two reputation views on source_ip (null matches null).
 
     Returns IPs present on one side only, or on both with any compared count
-    unequal; ``differing`` lists the unequal columns in contract order.
+    unequal; ``differing`` lists the unequal columns in the order failed, accepted, invalid_user, other, total.
     """
     l = left.select("source_ip", *compared).withColumn("_l", F.lit(True)).alias("l")
     r = right.select("source_ip", *compared).withColumn("_r", F.lit(True)).alias("r")

@@ -38,7 +38,7 @@ def reputation_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inferred type of every landed key compared with the event contract."""
+    """Inferred type of every landed key compared with the fixed event schema."""
     return qa.landed_schema_check(landed_lines(spark, tables_dir))
 
 

@@ -1,4 +1,4 @@
-"""The reference scenarios of the speed layer and the window rule's edge cases."""
+"""Speed-layer scenarios and the window rule's edge cases."""
 
 import datetime as dt
 
