@@ -100,7 +100,10 @@ def test_priority_view_matches_batch(spark, sf_mid, scratch):
 
 def test_delivery_sink_inserts_each_alert_once(spark, sf_mid, scratch):
     path = f"{sf_mid}/deliveries.parquet"
-    speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
+    q = speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
+    observed = speed.observed_counts(q)
+    deliveries = spark.read.parquet(path)
+    assert sum(m["deliveries"] for m in observed) == deliveries.count()
     speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
     table = speed.read_alert_table(spark, f"{scratch}/speed")
     assert table.count() > 0
