@@ -59,3 +59,14 @@ def test_batch_layer_over_landed_files(spark, sf_small, scratch):
     csv = spark.read.option("header", True).csv(f"{scratch}/csv")
     assert csv.count() == want.count()
     assert result.totals.first().records == table.where(landed.non_blank()).count()
+
+
+def test_tsv_export_matches_tsv_lines(spark, sf_small, scratch):
+    from authwatch.sources.sinks import export_tsv
+
+    table = spark.read.parquet(f"{sf_small}/landed_lines.parquet")
+    counts = reputation.ip_status_counts(landed.validated_events(table))
+    export_tsv(counts, f"{scratch}/tsv", ["source_ip", "failed", "accepted", "invalid_user", "other", "total"])
+    written = sorted(r.value for r in spark.read.text(f"{scratch}/tsv").collect())
+    want = sorted(r.line for r in reputation.reputation_tsv_lines(counts).collect())
+    assert written and written == want
