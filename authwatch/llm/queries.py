@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField
 
-from authwatch.llm import licenses, personal_data, quality_rules
+from authwatch.llm import byte_bpe, licenses, packing, personal_data, quality_rules
 from authwatch.session import table
 
 #: Kinds of personal data whose spans depend on no score or context.
@@ -35,3 +40,32 @@ def adaptive_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.apply_quality_rules(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+@lru_cache(maxsize=1)
+def _decimals(n: int) -> list[str]:
+    return [str(i) for i in range(n)]
+
+
+def _id_digests(codec: byte_bpe.ByteBpe, ids: list[int]) -> tuple[int, str, str]:
+    text = _decimals(1 << 16)
+    listed = ",".join([text[i] if i < 1 << 16 else str(i) for i in ids])
+    return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: token counts, and digests of the ids and of the decoded bytes.
+
+    ``rank_file`` defaults to the multilingual ranks in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode_texts(docs, rank_file, summary=(fields, _id_digests))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens; TOKENIZER_DIR names the default tokenizer's folder."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file)
