@@ -11,10 +11,11 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from authwatch.llm.tables import add_from_text
 
 #: The split pattern the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,39 +79,31 @@ def load(rank_file: str) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def _mapped(df: DataFrame, column: str, fields: list[StructField], make: Callable) -> DataFrame:
-    """Add ``fields``, made from ``column``, and drop it; other columns pass through."""
-    added = {f.name.lower() for f in fields}
-    others = [f for f in df.schema.fields if f.name != column and f.name.lower() not in added]
-    names = [f.name for f in others]
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            made = pd.DataFrame([make(value) for value in batch[column]], columns=[f.name for f in fields], index=batch.index)
-            yield pd.concat([batch[names], made], axis=1)
-
-    return df.select(*[f"`{n}`" for n in names], f"`{column}`").mapInPandas(each, StructType(others + fields))
-
-
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text",
-                 summary: tuple[list[StructField], Callable[[ByteBpe, list[int]], tuple]] | None = None) -> DataFrame:
+                 summary: tuple[str, Callable[[ByteBpe, list[int]], tuple]] | None = None) -> DataFrame:
     """Replace ``text`` by ``ids``, the token ids of the whole text.
 
-    With ``summary``, fields and a function from the codec and a text's ids to
-    their values, those columns come instead, and the ids stay in the task.
-    A null text counts as empty and has no ids.  Repeated rows and columns
-    with other names pass through; one named like a new column is replaced.
+    With ``summary``, a schema string and a function from the codec and a
+    text's ids to those columns' values, these columns come instead, and the
+    ids stay in the task.  A null text counts as empty and has no ids.
+    Repeated rows and columns with other names pass through; one named like a
+    new column is replaced.
     """
-    fields, derive = summary or ([StructField("ids", ArrayType(IntegerType(), False), False)], lambda codec, ids: (ids,))
-
-    def make(value):
-        codec = load(rank_file)
-        return derive(codec, codec.encode(value or ""))
-
-    return _mapped(docs, text, fields, make)
+    added, derive = summary or ("ids array<int>", lambda codec, ids: (ids,))
+    return _mapped(docs, text, added, lambda codec, value: derive(codec, codec.encode(value or "")), rank_file)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, ids: str = "ids", to: str = "bytes") -> DataFrame:
     """Replace token ids by the bytes they stand for; null ids give no bytes."""
-    return _mapped(encoded, ids, [StructField(to, BinaryType(), False)],
-                   lambda value: (load(rank_file).decode([] if value is None else list(value)),))
+    return _mapped(encoded, ids, f"`{to}` binary", lambda codec, value: (codec.decode([] if value is None else list(value)),), rank_file)
+
+
+def _mapped(df: DataFrame, column: str, added: str, make: Callable[[ByteBpe, object], tuple], rank_file: str) -> DataFrame:
+    names = StructType.fromDDL(added).names
+
+    def each(values: list) -> dict:
+        codec = load(rank_file)
+        rows = [make(codec, value) for value in values]
+        return {name: [row[i] for row in rows] for i, name in enumerate(names)}
+
+    return add_from_text(df, column, added, each, keep_text=False)

@@ -8,15 +8,19 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField
 
-from authwatch.llm import byte_bpe, licenses, packing, personal_data, quality_rules
+from authwatch.llm import byte_bpe, language, licenses, packing, personal_data, quality_rules
 from authwatch.session import table
 
 #: Kinds of personal data whose spans depend on no score or context.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a third of them, by a checksum of their key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+
+
 def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
@@ -60,12 +64,19 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | N
     environment variable TOKENIZER_DIR names.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return byte_bpe.encode_texts(docs, rank_file, summary=(fields, _id_digests))
+    return byte_bpe.encode_texts(docs, rank_file, summary=("n_tokens long, ids_sha256 string, decoded_sha256 string", _id_digests))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; TOKENIZER_DIR names the default tokenizer's folder."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from those not held out."""
+    docs = table(spark, tables_dir, "documents")
+    filters = language.learn_languages(docs.where(~held_out()))
+    found = language.identify_languages(docs.select("doc_id", "text"), filters, keep_text=False)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -1,8 +1,12 @@
-"""Intermediate tables of one run, in the folder that all executors share."""
+"""Helpers for whole tables: intermediate results, and columns computed from texts in batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from authwatch.session import new_run_dir
 
@@ -12,3 +16,22 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_from_text(docs: DataFrame, text: str, added: str, make: Callable[[list], dict], keep_text: bool = True) -> DataFrame:
+    """Add the columns of the schema string ``added``, which ``make`` computes from a list of texts.
+
+    Columns already named like a new one are replaced.  Without ``keep_text``
+    the text itself is left out, which saves sending it back.
+    """
+    fields = StructType.fromDDL(added).fields
+    new = {f.name.lower() for f in fields}
+    others = [f for f in docs.schema.fields if f.name.lower() not in new and (keep_text or f.name != text)]
+    names = [f.name for f in others]
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[names].assign(**make(batch[text].tolist()))
+
+    read = [f"`{n}`" for n in dict.fromkeys([*names, text])]
+    return docs.select(*read).mapInPandas(each, StructType(others + fields))
