@@ -9,7 +9,16 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.llm import byte_bpe, language, licenses, packing, personal_data, quality_rules
+from authwatch.llm import (
+    byte_bpe,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
 from authwatch.session import table
 
 #: Kinds of personal data whose spans depend on no score or context.
@@ -80,3 +89,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     filters = language.learn_languages(docs.where(~held_out()))
     found = language.identify_languages(docs.select("doc_id", "text"), filters, keep_text=False)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _known_labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """The labels of documents that aren't held out."""
+    return table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col(label).alias("label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of those not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.learn_quality(docs, _known_labels(spark, tables_dir, "quality"))
+    return quality_classifier.score_quality(docs, model, keep_text=False).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels and languages of those not held out."""
+    docs = table(spark, tables_dir, "documents")
+    filters = language.learn_languages(docs.where(~held_out()))
+    docs = docs.select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, _known_labels(spark, tables_dir, "toxic"), filters)
+    return toxicity.score_toxicity(docs, model, keep_text=False).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
