@@ -13,6 +13,7 @@ from authwatch.llm import (
     byte_bpe,
     language,
     licenses,
+    near_duplicates,
     packing,
     personal_data,
     quality_classifier,
@@ -112,3 +113,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, _known_labels(spark, tables_dir, "toxic"), filters)
     return toxicity.score_toxicity(docs, model, keep_text=False).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates and how many others it is linked with."""
+    return near_duplicates.ngram_jaccard_join(table(spark, tables_dir, "documents"))
