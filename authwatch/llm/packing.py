@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from authwatch.llm.tables import materialise
 
 #: Words whose ids a process remembers, about 200 bytes each.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_500_000
 #: Pieces of one length are numbered in so many independent parts, as one length may hold most pieces.
 PARTS = 256
 
@@ -56,6 +56,17 @@ class WordCache:
         return b"".join([known[w] for w in words])
 
     def _learn(self, words: list[str]) -> None:
+        """Add words, encoding only those that aren't a known one with a capital or with a comma or full stop."""
+        known, plain = self._known, {}
+        for word in words:
+            end = word[-1:] if word[-1:] in (",", ".") and word[:-1].lower().isalpha() else ""
+            stem = word[:-1] if end else word
+            plain[word] = (stem.lower() if stem.isascii() else stem, end)
+        self._encode_new(list({part for parts in plain.values() for part in parts if part not in known}))
+        for word, (stem, end) in plain.items():
+            known[word] = known[stem] + known[end]
+
+    def _encode_new(self, words: list[str]) -> None:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, dtype="<u4")
         of_word = np.array(encoded.word_ids, dtype=np.int64)
