@@ -19,6 +19,7 @@ from authwatch.llm import (
     quality_classifier,
     quality_rules,
     toxicity,
+    vector_search,
 )
 from authwatch.session import table
 
@@ -118,3 +119,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates and how many others it is linked with."""
     return near_duplicates.ngram_jaccard_join(table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one, on components in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    found = vector_search.exact_top_k(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
