@@ -111,8 +111,9 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return LanguageFilters(usual)
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` for the whole text.
+def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text", keep_text: bool = True,
+                       language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add the language of the whole text and a score, in the columns named by ``language`` and ``score``.
 
     A null text, or one without a letter, gets ``und`` and 0; so does every
     text if no language was learned.  Equal hits go to the language that
@@ -121,6 +122,6 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
     """
     def answer(texts: list) -> dict:
         names, scores = filters.identify(texts)
-        return {"lang_pred": names, "score": scores}
+        return {language: names, score: scores}
 
-    return add_from_text(docs, text, "lang_pred string, score double", answer, keep_text)
+    return add_from_text(docs, text, f"`{language}` string, `{score}` double", answer, keep_text)

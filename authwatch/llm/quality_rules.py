@@ -118,7 +118,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", groups: tuple[str,
     returned; an empty table gives an empty result.  Columns besides ``text``
     pass through, and those named like a count are replaced.
     """
-    made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "kept"}
+    made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *(f.measure for f in fences)}
     own = [c for c in docs.columns if c == text or c in groups or c.lower() not in made]
     measured = text_measures(docs.select(*[F.col(f"`{c}`") for c in own]), text)
     counts = _shares(materialise(measured, "measures"))

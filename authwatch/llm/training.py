@@ -19,9 +19,13 @@ def training_features(docs: DataFrame, labels: DataFrame, per_label: int, featur
     sample is the same at every run and its size doesn't grow with the data.
     Texts are turned into features (arrays of 32-bit integers) where they lie.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = labels.select(F.col(key).alias("key"), F.col("label").cast("string").alias("label")).where(
-        "key is not null and label is not null").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
+    known = labels.select(F.col(key).alias("key"), F.col("label").cast("string").alias("label")).where(
+        "key is not null and label is not null").withColumn("hash", F.xxhash64("key"))
+    # Each label's share with the lowest hashes, twice as large as needed, so that few rows are ordered.
+    place = F.col("hash") / 2.0 ** 64 + 0.5
+    low = known.join(known.groupBy("label").count(), "label").where(place * F.col("count") <= 2 * per_label + 100)
+    order = Window.partitionBy("label").orderBy("hash", "key")
+    chosen = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(
         F.broadcast(chosen.select("key", "label")), "key")
 
