@@ -28,9 +28,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     A missing ``lang`` is filled in.
     """
     filters = language.learn_languages(docs)
-    found = language.identify_languages(docs, filters)
-    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*_columns(docs))
+    found = language.identify_languages(docs, filters, language="_language", score="_known")
+    kept = found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_known") > 0))
+    return kept.withColumn("lang", F.coalesce("lang", "_language")).select(*_columns(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
