@@ -8,11 +8,11 @@ null instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Standard (RFC 4648) base64 with padding: whole quads, optional final padded quad.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # The six fields of an authentication event and their JSON types.
 EVENT_FIELDS = [
@@ -24,6 +24,8 @@ EVENT_FIELDS = [
     ("host", "string"),
 ]
 
+_END = "end of text"
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -41,13 +43,21 @@ def utf8_text(raw) -> Column:
 
 
 def json_object(col) -> Column:
-    """Parse text as JSON; null unless it is a JSON object.
-
-    Valid JSON is an object exactly when its first non-blank character is a
-    brace, which is cheaper to test than the parsed value's type.
+    """Parse text as JSON; null unless the whole text is one JSON object.
+
+    The parser stops after the first value and accepts whatever follows.  So
+    the text is parsed as the first item of an array that ends in a marker:
+    trailing text breaks the array or moves the marker.  Valid JSON is an
+    object exactly when its first non-blank character is a brace.  An object
+    that repeats a key is still one, and its last value counts; the session is
+    set to read it so.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _c(col)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    parsed = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == _END) & F.variant_get(v, "$[2]", "variant").isNull()
+    # Through an array, so that the text is parsed once for all three looks at it.
+    return F.transform(F.array(parsed), lambda v: F.when(alone(v), F.variant_get(v, "$[0]", "variant")))[0]
 
 
 def _path(key: str) -> str:

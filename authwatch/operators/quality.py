@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions.codec import json_object
+from authwatch.functions.codec import EVENT_FIELDS, json_object
 from authwatch.sources.landed import non_blank
 
-# The fixed event schema: field name and type.
-EVENT_SCHEMA = [
-    ("producer_ts", "string"),
-    ("source_ip", "string"),
-    ("status", "string"),
-    ("user", "string"),
-    ("port", "bigint"),
-    ("host", "string"),
-]
-
 COMPARED = ["failed", "accepted", "invalid_user", "other", "total"]
 
 
@@ -57,7 +47,7 @@ def landed_schema_check(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     seen = kinds.select("field", inferred.alias("inferred_type"), F.lit(True).alias("_seen"))
-    expected = lines.sparkSession.createDataFrame(EVENT_SCHEMA, "field string, expected_type string")
+    expected = lines.sparkSession.createDataFrame(EVENT_FIELDS, "field string, expected_type string")
     joined = seen.join(expected, "field", "full")
     status = (
         F.when(F.col("_seen").isNull(), "missing")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authwatch.functions.codec import json_object
+from authwatch.functions.codec import json_object, typed_field
 from authwatch.functions.stats import round_tenth
 from authwatch.functions.times import floor_seconds
 
@@ -148,8 +148,8 @@ def handler_summaries(logs: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "ts", "log_stream", "request_id",
-        *[F.try_variant_get(F.col("_o"), f"$.{c}", "bigint").alias(c) for c in SUMMARY_COUNTS],
-        *[F.try_variant_get(F.col("_o"), f"$.{c}", "double").alias(c) for c in SUMMARY_LAGS],
+        *[typed_field("_o", c, "bigint").alias(c) for c in SUMMARY_COUNTS],
+        *[typed_field("_o", c, "double").alias(c) for c in SUMMARY_LAGS],
     )
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet_view(view: DataFrame, path: str, files: int = 2) -> None:
-    """Overwrite a Parquet view, compacted to ``files`` files.
+def write_parquet_view(view: DataFrame, path: str) -> None:
+    """Overwrite a Parquet view in files sized by the data.
 
-    ``repartition`` (not ``coalesce``) keeps the upstream aggregation fully
-    parallel and only merges its output in the final exchange.
+    The rebalance hint lets adaptive execution merge small partitions and
+    split large ones to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    view.repartition(files).write.mode("overwrite").parquet(path)
+    view.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def write_ranked_csv(view: DataFrame, path: str, order: list, header: bool = True, sep: str = ",") -> None:

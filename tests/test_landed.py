@@ -87,9 +87,47 @@ def test_status_policies(spark, sf_small):
 
     events = spark.read.parquet(f"{sf_small}/auth_events.parquet")
     known = ["failed", "accepted", "invalid_user", "other"]
-    assert reputation.apply_status_policy(events, "keep").count() == events.count()
-    skipped = reputation.apply_status_policy(events, "skip")
-    assert skipped.where(~skipped.status.isin(*known)).count() == 0
-    assert skipped.count() < events.count()
-    with pytest.raises(Exception, match="unknown status"):
-        reputation.apply_status_policy(events, "fail").collect()
+    assert reputation.apply_status_policy(events, "keep")[1] == 0
+    kept, skipped = reputation.apply_status_policy(events, "skip")
+    assert kept.where(~kept.status.isin(*known)).count() == 0
+    assert skipped > 0 and kept.count() + skipped == events.count()
+    with pytest.raises(reputation.UnknownStatusError, match="unknown status"):
+        reputation.apply_status_policy(events, "fail")
+    assert reputation.apply_status_policy(kept, "fail")[1] == 0
+
+
+# Made up for the test: lines that a lenient JSON parser takes for an event.
+_EVENT = '{"producer_ts":"2026-01-02T10:11:12.000Z","source_ip":"10.0.0.1","status":"failed","port":22}'
+
+
+def test_only_whole_json_objects_are_events(spark):
+    lines = [_EVENT, " " + _EVENT + "\r", _EVENT + " junk", _EVENT + "}", _EVENT + _EVENT, _EVENT + ',"end of text"', "[" + _EVENT + "]",
+             _EVENT[:-1], _EVENT[:-1] + ',"port":23}']
+    got = landed.validate_landed_lines(spark.createDataFrame([(str(i), v) for i, v in enumerate(lines)], "landed_path string, value string"))
+    assert {int(r.landed_path) for r in got.where("outcome = 'ok'").collect()} == {0, 1, 8}
+
+
+def test_times_and_base64_end_with_the_text(spark):
+    from authwatch.functions.codec import strict_base64_bytes
+    from authwatch.functions.times import event_time, handler_time
+
+    row = spark.createDataFrame([("2026-01-02T10:11:12.000Z\n", "e30=\n")], "t string, b string").select(
+        event_time("t"), handler_time("t"), strict_base64_bytes("b")).first()
+    assert list(row) == [None, None, None]
+
+
+def test_range_read_is_the_same_in_every_time_zone(spark, sf_small, scratch):
+    from authwatch.sources.landed import read_master_between
+    from authwatch.streaming import landing
+    from authwatch.streaming.common import table_stream
+
+    landing.land_events(table_stream(spark, f"{sf_small}/auth_events.parquet"), f"{scratch}/master", f"{scratch}/ck")
+    counts = set()
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            counts.add(read_master_between(spark, f"{scratch}/master", landing.LANDED_SCHEMA,
+                                           "2026-01-01T00:00:00Z", "2026-01-02T00:00:00Z").count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(counts) == 1 and counts != {0}
