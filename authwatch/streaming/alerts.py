@@ -74,7 +74,7 @@ def touched_days(failures: DataFrame, reach: int) -> list[int]:
 def append_failure_log(batch_failures: DataFrame, failure_log: str, batch_id: int) -> None:
     rows = batch_failures.select(
         "source_ip", "ts", "bucket", F.floor(F.col("bucket") / DAY).cast("bigint").alias("day")
-    ).repartition("day")
+    )
     write_batch(rows, failure_log, batch_id, partition_by=["day"])
 
 

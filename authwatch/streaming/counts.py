@@ -49,12 +49,3 @@ def read_bucket_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current counts: the newest emitted value of every (IP, bucket)."""
     return latest_version(read_store(spark, out_dir, COUNT_SCHEMA), ["source_ip", "bucket"])
 
-
-def dropped_by_watermark(query) -> int:
-    """Rows the stateful operator discarded as late, over the whole run."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += value or 0
-    return total

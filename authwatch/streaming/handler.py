@@ -73,7 +73,7 @@ def run_speed_layer(deliveries: DataFrame, out_dir: str, checkpoint: str, params
         write_batch(dlv.delivery_summary(batch, failures, params, sums), summary_log, batch_id)
         deltas = failures.groupBy("source_ip", "bucket").agg(F.count(F.lit(1)).alias("count")).withColumn(
             "day", F.floor(F.col("bucket") / DAY).cast("bigint"))
-        write_batch(deltas.repartition("day"), delta_log, batch_id, partition_by=["day"])
+        write_batch(deltas, delta_log, batch_id, partition_by=["day"])
         sums.unpersist()
         failures.unpersist()
 

@@ -1,10 +1,7 @@
-"""Reporting the events a bounded-lateness stream drops as late.
+"""Reporting the events that a bounded-lateness stream drops as late.
 
-A stream with a lateness bound L discards, in micro-batch n, every event
-older than its watermark: the largest event time seen in batches before n,
-minus L.  This job applies the same rule explicitly so the dropped events can
-be listed: it keeps one row per micro-batch with its largest event time, and
-appends each batch's late events and counts.
+The stream itself decides: events pass through a stateful step with a
+watermark, and those that don't come out at the other end were dropped.
 """
 
 from __future__ import annotations
@@ -13,42 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.functions.times import event_time
-from authwatch.streaming.common import read_store, run_to_end, write_batch
+from authwatch.streaming.common import DroppedRows, read_store, run_to_end, write_batch
 
-MARK_SCHEMA = "batch_id bigint, max_ts timestamp"
+_PLACE = ["_file", "_row"]
 
 
-def run_late_event_report(events: DataFrame, out_dir: str, checkpoint: str, lateness_seconds: int = 60):
-    marks, late_log, count_log = f"{out_dir}/marks", f"{out_dir}/late", f"{out_dir}/counts"
+def _placed(events: DataFrame) -> DataFrame:
+    """Events with their time and the file and row that they come from."""
+    return events.select("*", event_time(F.col("producer_ts")).alias("event_ts"),
+                         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def run_late_event_report(events: DataFrame, out_dir: str, checkpoint: str, lateness_seconds: int = 60) -> dict[int, int]:
+    """Pass a stream of Parquet event files through a watermark; returns the late events of each micro-batch.
+
+    The places of the events that get through are stored under ``out_dir``.
+    """
+    timely = _placed(events).withWatermark("event_ts", f"{lateness_seconds} seconds").dropDuplicates([*_PLACE, "event_ts"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_store(spark, marks, MARK_SCHEMA).where(F.col("batch") < batch_id)
-        previous = seen.agg(F.max("max_ts")).first()[0]
-        timed = batch.withColumn("event_ts", event_time(F.col("producer_ts")))
-        if previous is None:
-            watermark = F.lit(None).cast("timestamp")
-        else:
-            watermark = F.lit(previous) - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
-        flagged = timed.withColumn("watermark", watermark).withColumn(
-            "late", F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False))
-        ).persist()
-        write_batch(flagged.where("late").drop("late").withColumn("batch_id", F.lit(batch_id)), late_log, batch_id)
-        write_batch(
-            flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows"),
-                        F.max("watermark").alias("watermark")).withColumn("batch_id", F.lit(batch_id)),
-            count_log, batch_id,
-        )
-        write_batch(flagged.agg(F.max("event_ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)),
-                    marks, batch_id)
-        flagged.unpersist()
-
-    return run_to_end(events.writeStream.foreachBatch(sink), checkpoint)
-
-
-def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_store(spark, f"{out_dir}/late").drop("batch")
-
-
-def read_late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_store(spark, f"{out_dir}/counts").drop("batch")
+        write_batch(batch.select(*_PLACE), out_dir, batch_id)
+
+    with DroppedRows(events.sparkSession) as dropped:
+        run_to_end(timely.writeStream.foreachBatch(sink), checkpoint)
+    return dropped.by_batch
+
+
+def read_late_events(spark: SparkSession, events_dir: str, out_dir: str) -> DataFrame:
+    """The events of the folder that the stream read and dropped."""
+    through = read_store(spark, out_dir, "_file string, _row bigint")
+    return _placed(spark.read.parquet(events_dir)).join(through, _PLACE, "left_anti").drop(*_PLACE)

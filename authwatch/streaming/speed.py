@@ -34,7 +34,7 @@ def run_delivery_alerts(deliveries: DataFrame, out_dir: str, checkpoint: str,
         failures = counted_failures(records, params.bucket_seconds).persist()
         append_failure_log(failures, failure_log, batch_id)
         windows = affected_window_alerts(failures, failure_log, params).persist()
-        known = read_store(spark, alert_log, SINK_SCHEMA)
+        known = read_store(spark, alert_log, SINK_SCHEMA).where(F.col("batch") < batch_id)
         fresh = windows.select("source_ip", "window_start", "window_count").join(
             known.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_anti"
         )
@@ -55,26 +55,7 @@ def run_delivery_alerts(deliveries: DataFrame, out_dir: str, checkpoint: str,
         failures.unpersist()
         records.unpersist()
 
-    # Per-micro-batch counters, reported in the query progress and to any
-    # StreamingQueryListener without an extra job.
-    observed = deliveries.observe(
-        "deliveries",
-        F.count(F.lit(1)).alias("deliveries"),
-        F.coalesce(F.sum(F.size("records")), F.lit(0)).alias("records"),
-    )
-    return run_to_end(observed.writeStream.foreachBatch(sink), checkpoint)
-
-
-def observed_counts(query) -> list[dict]:
-    """The observed per-micro-batch counters of a finished delivery stream."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics if hasattr(progress, "observedMetrics") else progress.get("observedMetrics")
-        row = (metrics or {}).get("deliveries")
-        if row is not None:
-            out.append({"batch_id": progress.batchId if hasattr(progress, "batchId") else progress["batchId"],
-                        **(row.asDict() if hasattr(row, "asDict") else dict(row))})
-    return out
+    return run_to_end(deliveries.writeStream.foreachBatch(sink), checkpoint)
 
 
 def read_alert_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streaming jobs over several micro-batches, with a stop and restart in between."""
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from authwatch.operators import detection as det
 from authwatch.operators.reputation import ip_reputation
+from authwatch.plans.streaming_jobs import ingest_log_folder
 from authwatch.plans.serving_jobs import priority_from_alerts
 from authwatch.streaming import alerts, counts, landing, late, serving, speed
-from authwatch.streaming.common import table_stream
+from authwatch.streaming.common import DroppedRows, read_store, table_stream, write_batch
 
 
 def _split_by_day(events, folder):
@@ -94,35 +96,56 @@ def test_priority_view_matches_batch(spark, sf_mid, scratch):
     want = priority_from_alerts(events, as_of)
     _same(serving.final_priority_view(spark, f"{scratch}/view", as_of), want)
     _same(serving.latest_view(spark, f"{scratch}/view"), want)
-    partials = spark.read.parquet(f"{scratch}/view/reputation")
+    partials = read_store(spark, f"{scratch}/view/reputation")
     _same(serving.merge_partial_reputation(partials.drop("batch")), ip_reputation(events))
 
 
 def test_delivery_sink_inserts_each_alert_once(spark, sf_mid, scratch):
     path = f"{sf_mid}/deliveries.parquet"
-    q = speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
-    observed = speed.observed_counts(q)
-    deliveries = spark.read.parquet(path)
-    assert sum(m["deliveries"] for m in observed) == deliveries.count()
+    speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
     speed.run_delivery_alerts(table_stream(spark, path), f"{scratch}/speed", f"{scratch}/ck")
     table = speed.read_alert_table(spark, f"{scratch}/speed")
     assert table.count() > 0
     assert table.count() == table.select("source_ip", "window_start").distinct().count()
     metrics = speed.read_batch_metrics(spark, f"{scratch}/speed").first()
+    assert metrics.deliveries == spark.read.parquet(path).count()
     assert metrics.processed == spark.read.parquet(path).select(F.explode("records")).count()
 
 
-def test_late_report_uses_previous_batches_watermark(spark, sf_mid, scratch):
+def test_late_report_lists_what_the_stream_dropped(spark, sf_mid, scratch):
     events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
     src = f"{scratch}/days"
-    n = _split_by_day(events, src)
-    late.run_late_event_report(table_stream(spark, src, 1), f"{scratch}/late", f"{scratch}/ck", 60)
-    report = late.read_late_counts(spark, f"{scratch}/late")
-    assert report.count() == n
-    assert report.where("batch_id = 0").first().late_rows == 0
-    rows = late.read_late_events(spark, f"{scratch}/late")
-    assert rows.count() > 0
-    assert rows.where("NOT (event_ts < watermark)").count() == 0
+    _split_by_day(events, src)
+    by_batch = late.run_late_event_report(table_stream(spark, src, 1), f"{scratch}/late", f"{scratch}/ck", 60)
+    assert by_batch[0] == 0
+    assert late.read_late_events(spark, src, f"{scratch}/late").count() == sum(by_batch.values()) > 0
+
+
+def test_half_written_batch_is_replaced_on_replay(spark, scratch):
+    root = f"{scratch}/store"
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    rows.write.parquet(f"{root}/batch=0/attempt=broken")
+    os.remove(f"{root}/batch=0/attempt=broken/_SUCCESS")  # as if the writer had been stopped
+    assert read_store(spark, root, "x int").count() == 0
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)
+    assert sorted(r.x for r in read_store(spark, root, "x int").collect()) == [1, 2]
+
+
+def test_log_files_arrive_plain_and_gzipped(spark, scratch):
+    folder = f"{scratch}/logs"
+    os.makedirs(f"{folder}/web/old")
+    # Made up for the test.
+    line = "Jan  2 10:11:%02d host sshd[7]: Failed password for root from 10.0.0.1 port 22 ssh2"
+    with open(f"{folder}/web/auth.log", "wb") as f:
+        f.write((line % 1 + "\n" + line % 2 + "\r\n" + line % 2 + "\n").encode() + b"\xff\xfe\n")
+    first = ingest_log_folder(spark, folder, f"{scratch}/run")
+    assert first.count() == 3
+    with gzip.open(f"{folder}/web/old/auth.log.1.gz", "wb") as f:
+        f.write((line % 3 + "\n").encode())
+    again = ingest_log_folder(spark, folder, f"{scratch}/run")
+    assert again.count() == 4 and again.columns == ["producer_ts", "source_ip", "status", "user", "port", "host"]
+    assert ingest_log_folder(spark, folder, f"{scratch}/run").count() == 4
 
 
 def test_speed_layer_stream_matches_the_handler(spark, sf_mid, scratch):
@@ -152,9 +175,10 @@ def test_lateness_bound_drops_and_reports_late_rows(spark, sf_mid, scratch):
     events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
     src = f"{scratch}/days"
     _split_by_day(events, src)
-    q = counts.run_bucket_counts(table_stream(spark, src, 1), f"{scratch}/counts", f"{scratch}/ck",
+    with DroppedRows(spark) as late_rows:
+        counts.run_bucket_counts(table_stream(spark, src, 1), f"{scratch}/counts", f"{scratch}/ck",
                                  allowed_lateness="60 seconds")
-    dropped = counts.dropped_by_watermark(q)
+    dropped = sum(late_rows.by_batch.values())
     got = counts.read_bucket_counts(spark, f"{scratch}/counts")
     full = det.bucket_counts(det.event_failures(events))
     assert dropped > 0
