@@ -69,12 +69,12 @@ def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_
 def _kth_failure_time(failures: DataFrame, alerts: DataFrame, threshold: int) -> DataFrame:
     """Time of the k-th failure (k in the alert row) of each alerting bucket.
 
-    k never exceeds the threshold, so each bucket's failures are first cut to
-    their earliest ``threshold`` (a map-side partial limit), then joined to the
-    few alerting buckets.
+    Only the failures of alerting buckets are put in order, and as k never
+    exceeds the threshold, only the earliest ``threshold`` of each.
     """
     order = Window.partitionBy("source_ip", "bucket").orderBy("ts")
-    earliest = failures.withColumn("_k", F.row_number().over(order).cast("bigint")).where(F.col("_k") <= threshold)
+    alerting = failures.join(alerts.select("source_ip", "bucket"), ["source_ip", "bucket"], "left_semi")
+    earliest = alerting.withColumn("_k", F.row_number().over(order).cast("bigint")).where(F.col("_k") <= threshold)
     return alerts.join(earliest, ["source_ip", "bucket", "_k"])
 
 

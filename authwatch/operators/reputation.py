@@ -53,7 +53,7 @@ def top_offenders(reputation: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def repeat_offenders(reputation: DataFrame, min_failed: int = 50, limit: int | None = None) -> DataFrame:
-    """IPs with at least min_failed failures, ranked; cut to limit when set."""
+    """IPs with at least min_failed failures, in no order; the first ``limit`` of the ranking when set."""
     hits = reputation.where(F.col("failed") >= min_failed)
     if limit is not None:
         hits = hits.orderBy(*offender_order()).limit(limit)
@@ -94,24 +94,28 @@ def unknown_status_report(events: DataFrame) -> DataFrame:
     )
 
 
-def apply_status_policy(events: DataFrame, policy: str = "keep") -> DataFrame:
+class UnknownStatusError(ValueError):
+    """An event's status is none of the known ones."""
+
+
+def apply_status_policy(events: DataFrame, policy: str = "keep") -> tuple[DataFrame, int]:
     """Handle events whose status is not one of the four known words.
 
-    ``keep`` passes every row; ``skip`` drops unknown rows; ``fail`` stops
-    the job at the first unknown row, naming its value.
+    Returns the events to count and the number left out.  ``keep`` passes
+    every row and ``skip`` leaves out unknown ones.  ``fail`` raises
+    ``UnknownStatusError`` with an unknown value before anything is computed
+    from the events, whatever columns the job goes on to use.
     """
     known = F.col("status").isin(*KNOWN_STATUSES) & F.col("status").isNotNull()
     if policy == "keep":
-        return events
+        return events, 0
     if policy == "skip":
-        return events.where(known)
+        return events.where(known), events.where(~known | F.col("status").isNull()).count()
     if policy == "fail":
-        return events.withColumn(
-            "status",
-            F.when(known, F.col("status")).otherwise(
-                F.raise_error(F.concat(F.lit("unknown status: "), F.coalesce(F.col("status"), F.lit("null"))))
-            ),
-        )
+        unknown = events.where(~known | F.col("status").isNull()).select("status").first()
+        if unknown is not None:
+            raise UnknownStatusError(f"unknown status: {unknown.status!r}")
+        return events, 0
     raise ValueError(f"unknown policy {policy!r}")
 
 

@@ -33,8 +33,8 @@ class BatchLayerResult:
 
 
 def publish_reputation(spark: SparkSession, view: DataFrame, out_dir: str, table_name: str | None = None,
-                       csv_dir: str | None = None, files: int = 2, top_n: int = 10) -> BatchLayerResult:
-    write_parquet_view(view, out_dir, files)
+                       csv_dir: str | None = None, top_n: int = 10) -> BatchLayerResult:
+    write_parquet_view(view, out_dir)
     published = spark.read.parquet(out_dir)
     if csv_dir:
         write_ranked_csv(published, csv_dir, rep.offender_order())
@@ -60,6 +60,21 @@ def batch_reputation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.view
 
 
+def status_policy_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reputation job run under each policy for unknown statuses: what it published and what it left out."""
+    events = table(spark, tables_dir, "auth_events")
+    rows = []
+    for policy in ("keep", "skip", "fail"):
+        try:
+            accepted, skipped = rep.apply_status_policy(events, policy)
+        except rep.UnknownStatusError:
+            rows.append((policy, False, None, None))
+            continue
+        view = publish_reputation(spark, rep.ip_reputation(accepted), f"{new_run_dir(spark, 'policy-' + policy)}/view").view
+        rows.append((policy, True, view.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0], skipped))
+    return spark.createDataFrame(rows, "policy string, published boolean, records bigint, skipped bigint")
+
+
 def benchmark_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-node-count scaling table; per-run flags, quality counts and the
     warm-up effect are written beside it."""

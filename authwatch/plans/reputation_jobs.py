@@ -73,8 +73,8 @@ def top_offenders(spark: SparkSession, tables_dir: str, top_n: int = 10) -> Data
 
 def repeat_offenders(spark: SparkSession, tables_dir: str, min_failed: int = 50,
                      limit: int | None = None) -> DataFrame:
-    """IPs with at least min_failed failures, as served to analysts."""
-    return rep.repeat_offenders(rep.ip_reputation(events(spark, tables_dir)), min_failed, limit)
+    """IPs with at least min_failed failures, most failures first, as served to analysts."""
+    return rep.repeat_offenders(rep.ip_reputation(events(spark, tables_dir)), min_failed, limit).orderBy(*rep.offender_order())
 
 
 def top_failed_ips(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
