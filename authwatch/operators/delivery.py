@@ -23,6 +23,8 @@ from authwatch.config import DetectionParams
 from authwatch.functions.ranking import global_position
 from authwatch.functions.stats import index_percentile_position, round_tenth
 from authwatch.functions.times import handler_time, millis_between
+from authwatch.operators.detection import trailing_counts
+from authwatch.sources.deliveries import counted_failures
 
 DEFAULT = DetectionParams()
 
@@ -226,3 +228,23 @@ def batching_alerts(events: DataFrame, batch_size: int = 100, params: DetectionP
     return first_alerts(sums, ["delivery"], ["delivery"], params).select(
         "source_ip", "window_start", "window_count", "first_seen_ts", "delivery"
     )
+
+
+def redelivery_inflation(records: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+    """Each threshold alert of decoded delivery records: its failures with and without records that were handed over before.
+
+    Records are the same if shard and sequence number are; of these the first
+    handed over counts.  A record without a sequence number equals no other
+    and is ordered with none.
+    """
+    same = Window.partitionBy("shard_id", "sequence_number").orderBy("invoked_at", "delivery_id", "position")
+    numbered = records.where("sequence_number is not null").withColumn("_first", F.row_number().over(same) == 1)
+    single = records.where("sequence_number is null").withColumn("_first", F.lit(True))
+    failures = counted_failures(numbered.unionByName(single), params.bucket_seconds)
+    counts = failures.groupBy("source_ip", "bucket").agg(F.count("*").alias("count"), F.count_if("_first").alias("_unique"))
+    unique = counts.select("source_ip", "bucket", F.col("_unique").alias("count"))
+    alerts = trailing_counts(counts.drop("_unique"), params).where(F.col("window_sum") >= params.threshold)
+    once = trailing_counts(unique, params).select("source_ip", "bucket", F.col("window_sum").alias("unique_count"))
+    return alerts.join(once, ["source_ip", "bucket"]).select(
+        "source_ip", (F.col("bucket") - params.window_span).alias("window_start"), F.col("window_sum").alias("window_count"),
+        "unique_count", (F.col("unique_count") < params.threshold).alias("false_alert"))

@@ -204,3 +204,20 @@ SELECT source_ip, window_start + 10000000000, 'alert', NULL, window_start + 3600
   first_seen_ts
 FROM alerts
 """
+
+
+def redelivery_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that redelivered records inflate or cause."""
+    return dlv.redelivery_inflation(_decode(deliveries(spark, tables_dir)))
+
+
+REDELIVERY_INFLATION_SQL = "WITH " + _HANDLER_FAILURES_SQL[5:] + """,
+once AS (
+  SELECT delivery_id, position, sequence_number IS NULL OR row_number() OVER (
+    PARTITION BY shard_id, sequence_number ORDER BY d.invoked_at, delivery_id, position) = 1 AS first
+  FROM rec JOIN deliveries d USING (delivery_id)),
+c AS (SELECT source_ip, bucket, count(*) AS n, count(*) FILTER (WHERE first) AS u FROM fb JOIN once USING (delivery_id, position) GROUP BY ALL)
+SELECT a.source_ip, a.bucket - 270 AS window_start, sum(b.n)::BIGINT AS window_count, sum(b.u)::BIGINT AS unique_count, sum(b.u) < 50 AS false_alert
+FROM c a JOIN c b ON a.source_ip = b.source_ip AND b.bucket BETWEEN a.bucket - 270 AND a.bucket
+GROUP BY a.source_ip, a.bucket HAVING sum(b.n) >= 50
+"""

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from authwatch.operators import reputation as rep
 from authwatch.operators import telemetry as tel
 from authwatch.plans import telemetry_jobs
-from authwatch.plans.landed_jobs import landed_view
+from authwatch.plans.landed_jobs import VALIDATE_LANDED_EVENTS_SQL, landed_view
 from authwatch.session import new_run_dir, table
-from authwatch.sources.landed import parse_landed_events, read_landed_lines
+from authwatch.sources.landed import compact_landed_lines, parse_landed_events, read_landed_lines
 from authwatch.sources.sinks import register_view, write_parquet_view, write_ranked_csv, write_single_csv
 
 
@@ -60,6 +60,11 @@ def batch_reputation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.view
 
 
+def compact_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed JSON objects compacted into an hour-partitioned Parquet dataset, with a report of each hour."""
+    return compact_landed_lines(table(spark, tables_dir, "landed_lines"), new_run_dir(spark, "compacted"))
+
+
 def status_policy_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reputation job run under each policy for unknown statuses: what it published and what it left out."""
     events = table(spark, tables_dir, "auth_events")
@@ -95,3 +100,14 @@ def rate_sweep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rate-sweep")
     write_single_csv(report, f"{run}/report", [F.col("tier_id")])
     return spark.read.schema(report.schema).option("header", True).csv(f"{run}/report")
+
+
+# DuckDB statement of the hourly compaction report, used as a test.
+COMPACT_LANDED_EVENTS_SQL = "WITH v AS (" + VALIDATE_LANDED_EVENTS_SQL + r"""),
+h AS (SELECT *, nullif(regexp_extract(landed_path, '^raw/([0-9]{4}/[0-9]{2}/[0-9]{2})/[0-9]{2}/', 1), '') AS day,
+  regexp_extract(landed_path, '^raw/[0-9]{4}/[0-9]{2}/[0-9]{2}/([0-9]{2})/', 1) AS hh FROM v)
+SELECT replace(day, '/', '-') AS dt, try_cast(hh AS INTEGER) AS hour, count(DISTINCT landed_path) AS objects, count(*) AS lines,
+  count(*) FILTER (WHERE outcome = 'ok') AS events, count(*) FILTER (WHERE outcome = 'bad_json') AS bad_json,
+  count(*) FILTER (WHERE outcome = 'missing_field') AS missing_field
+FROM h GROUP BY 1, 2
+"""

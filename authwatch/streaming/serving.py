@@ -19,6 +19,7 @@ from authwatch.config import DetectionParams
 from authwatch.operators.detection import event_failures
 from authwatch.operators.reputation import ip_reputation
 from authwatch.operators.serving import latest_alerts, merge_views, threat_ranking
+from authwatch.sources.landed import parse_landed_events
 from authwatch.streaming.alerts import (
     ALERT_SCHEMA,
     affected_window_alerts,
@@ -89,9 +90,25 @@ def final_priority_view(spark: SparkSession, out_dir: str, as_of: int, params: D
     return priority_view(reputation, read_window_alerts(spark, out_dir), as_of, params, min_failed, limit)
 
 
-def latest_view(spark: SparkSession, out_dir: str) -> DataFrame:
+def run_landed_reputation(lines: DataFrame, out_dir: str, checkpoint: str):
+    """Keep the reputation view current from a stream of landed JSON lines.
+
+    Each micro-batch is reduced to one row per IP and merged with the view of
+    the one before, so that no line is read twice.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        views = read_store(batch.sparkSession, out_dir, PARTIAL_SCHEMA).where(F.col("batch") < batch_id)
+        last = views.agg(F.max("batch")).first()[0]
+        partial = ip_reputation(parse_landed_events(batch))
+        before = views.where(F.col("batch") == (-1 if last is None else last)).drop("batch")
+        write_batch(merge_partial_reputation(partial.unionByName(before)), out_dir, batch_id)
+
+    return run_to_end(lines.writeStream.foreachBatch(sink), checkpoint)
+
+
+def latest_view(spark: SparkSession, views_dir: str) -> DataFrame:
     """The view stored by the newest micro-batch."""
-    views = read_store(spark, f"{out_dir}/views")
+    views = read_store(spark, views_dir)
     newest = views.agg(F.max("batch")).first()[0]
     return views.where(F.col("batch") == newest).drop("batch")
 

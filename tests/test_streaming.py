@@ -9,6 +9,7 @@ from authwatch.operators import detection as det
 from authwatch.operators.reputation import ip_reputation
 from authwatch.plans.streaming_jobs import ingest_log_folder
 from authwatch.plans.serving_jobs import priority_from_alerts
+from authwatch.sources.landed import parse_landed_events
 from authwatch.streaming import alerts, counts, landing, late, serving, speed
 from authwatch.streaming.common import DroppedRows, read_store, table_stream, write_batch
 
@@ -95,7 +96,7 @@ def test_priority_view_matches_batch(spark, sf_mid, scratch):
     serving.run_priority_view(stream, f"{scratch}/view", f"{scratch}/ck", as_of, refresh_seconds=0.0)
     want = priority_from_alerts(events, as_of)
     _same(serving.final_priority_view(spark, f"{scratch}/view", as_of), want)
-    _same(serving.latest_view(spark, f"{scratch}/view"), want)
+    _same(serving.latest_view(spark, f"{scratch}/view/views"), want)
     partials = read_store(spark, f"{scratch}/view/reputation")
     _same(serving.merge_partial_reputation(partials.drop("batch")), ip_reputation(events))
 
@@ -121,6 +122,14 @@ def test_late_report_lists_what_the_stream_dropped(spark, sf_mid, scratch):
     assert late.read_late_events(spark, src, f"{scratch}/late").count() == sum(by_batch.values()) > 0
 
 
+def test_landed_reputation_matches_batch(spark, sf_mid, scratch):
+    lines = spark.read.parquet(f"{sf_mid}/landed_lines.parquet")
+    lines.repartition(5).write.parquet(f"{scratch}/lines")
+    for _ in range(2):  # the second run finds nothing new
+        serving.run_landed_reputation(table_stream(spark, f"{scratch}/lines", 2), f"{scratch}/view", f"{scratch}/ck")
+    _same(serving.latest_view(spark, f"{scratch}/view"), ip_reputation(parse_landed_events(lines)))
+
+
 def test_half_written_batch_is_replaced_on_replay(spark, scratch):
     root = f"{scratch}/store"
     rows = spark.createDataFrame([(1,), (2,)], "x int")
