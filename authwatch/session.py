@@ -17,22 +17,21 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh temporary folder; a cluster session must name a
-    shared folder, since executors cannot see one machine's disk.
+    It is read from ``spark.checkpoint.dir``.  Without that setting, a session
+    whose executors run inside the driver's own process gets a fresh temporary
+    folder; any other must name a shared one, since executors cannot see one
+    machine's disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not spark.sparkContext._jsc.sc().isLocal():
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="authwatch-")
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run's output."""
     base = shared_dir(spark).rstrip("/")

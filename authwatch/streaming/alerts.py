@@ -122,8 +122,9 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
             buckets = chunk["bucket"].to_numpy()
             micros = chunk["us"].to_numpy()
             order = np.argsort(buckets, kind="stable")
-            keys, starts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
+            keys, starts = np.unique(buckets[order], return_index=True)
             firsts = np.minimum.reduceat(micros[order], starts)
+            sizes = np.add.reduceat(chunk["n"].to_numpy()[order], starts)
             for b, n, first in zip(keys.tolist(), sizes.tolist(), firsts.tolist()):
                 entry = table.setdefault(b, [0, first])
                 entry[0] += n
@@ -155,6 +156,11 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
     return update
 
 
+def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for chunk in chunks:
+        yield chunk.groupby(["source_ip", "bucket"], as_index=False).agg(n=("us", "size"), us=("us", "min"), ts=("ts", "max"))
+
+
 def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
                         allowed_lateness_seconds: int | None = None) -> DataFrame:
     """Append-only alerts: one row per (IP, window_start) when first crossed.
@@ -162,10 +168,14 @@ def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
     ``window_count`` is the window's sum at detection.  With a lateness
     bound, a watermark drops older rows and per-IP state older than N*B plus
     the bound expires; without one nothing is dropped and state is kept.
+
+    Failures are counted per IP and bucket where they are read, so that a busy
+    IP sends its task a few counts instead of every failure.  A count carries
+    its latest time, and is late only if all its failures are.
     """
     failures = event_failures(events, params).select(
         "source_ip", "ts", "bucket", F.unix_micros("ts").alias("us")
-    )
+    ).mapInPandas(_combine, "source_ip string, bucket long, n long, us long, ts timestamp")
     timeout = GroupStateTimeout.NoTimeout
     if allowed_lateness_seconds is not None:
         failures = failures.withWatermark("ts", f"{allowed_lateness_seconds} seconds")

@@ -1,6 +1,7 @@
 """Physical plan checks: pushdown, partial aggregation, no pair explosions, no Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from authwatch.plans import (
     delivery_jobs,
@@ -52,3 +53,22 @@ def test_failures_filter_reaches_the_scan(spark, sf_small):
 def test_decode_is_evaluated_once(spark, sf_small):
     plan = delivery_jobs.delivery_alerts(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("unbase64") == 1, plan
+
+
+def test_flagship_orders_no_failures(spark, sf_small):
+    """Only recent failures count for the priority list, and none needs its place in time."""
+    plan = serving_jobs.priority_from_alerts(spark.read.parquet(f"{sf_small}/auth_events.parquet"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number() windowspecdefinition(source_ip" not in text
+
+
+def test_repeat_offenders_come_ranked(spark, sf_mid):
+    rows = reputation_jobs.repeat_offenders(spark, sf_mid).collect()
+    assert len(rows) > 2
+    assert rows == sorted(rows, key=lambda r: (-r.failed, r.source_ip is None, r.source_ip or ""))
+
+
+def test_positions_pass_the_integer_range(spark):
+    from authwatch.functions.ranking import global_position
+
+    assert dict(global_position(spark.range(3), [F.col("id")], "place").dtypes)["place"] == "bigint"
