@@ -229,6 +229,10 @@ def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Drop near-duplicates but for the one with the smallest key of each class; rows without a key stay."""
-    extra = ngram_jaccard_join(docs, key, text).where(F.col(key) != F.col("class_id")).select(key)
+    """Drop near-duplicates but for the one with the smallest key of each class; rows without a key stay.
+
+    The keys to drop are written first: Spark then knows their size before it
+    plans the join, and needn't shuffle all texts for a short list.
+    """
+    extra = materialise(ngram_jaccard_join(docs, key, text).where(F.col(key) != F.col("class_id")).select(key), "extra")
     return docs.join(extra, key, "left_anti").select(*[f"`{c}`" for c in docs.columns])
