@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from authwatch.llm.tables import materialise
 
-#: Words whose ids a process remembers, about 200 bytes each.
+#: Words whose ids a process remembers, about 270 bytes each.
 CACHED_WORDS = 1_500_000
 #: Pieces of one length are numbered in so many independent parts, as one length may hold most pieces.
 PARTS = 256
@@ -39,7 +39,8 @@ class WordCache:
     as little-endian 32-bit bytes.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, size: int = CACHED_WORDS):
+        self._size = size
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
@@ -49,7 +50,7 @@ class WordCache:
         known = self._known
         new = list({w for w in words if w not in known})
         if new:
-            if len(known) + len(new) > CACHED_WORDS:
+            if len(known) + len(new) > self._size:
                 known.clear()
                 new = list(set(words))
             self._learn(new)
@@ -78,18 +79,18 @@ class WordCache:
 
 
 @lru_cache(maxsize=2)
-def _words_of(tokenizer_file: str) -> WordCache:
+def _words_of(tokenizer_file: str, size: int = CACHED_WORDS) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCache(tokenizer_file)
+    return WordCache(tokenizer_file, size)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those over ``capacity`` into full pieces and a rest."""
     key_type = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = _words_of(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _words_of(tokenizer_file, cached_words), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, value in zip(batch["doc"], batch["text"]):
@@ -206,16 +207,17 @@ class SequencePlan:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as the plan finds.
 
     One row per piece: its document, number and place in the document, length,
     CRC-32 of its ids, and its sequence and offset there.  Sequences are
     filled from 0 without gaps.  Null and empty texts are one end token;
     repeated rows and rows without a key are packed like any other; other
-    columns are dropped.  An empty table gives no rows.
+    columns are dropped.  An empty table gives no rows.  ``cached_words``
+    trades the memory of each Python process for speed.
     """
-    pieces = materialise(token_pieces(docs, tokenizer_file, capacity, end_id, key, text), "pieces")
+    pieces = materialise(token_pieces(docs, tokenizer_file, capacity, end_id, key, text, cached_words), "pieces")
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).alias("part")
     sized = pieces.groupBy("length", part).count()
     counts = np.zeros(capacity + 1, dtype=np.int64)
