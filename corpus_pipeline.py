@@ -54,7 +54,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each document's tokens go in sequences of 4,096; TOKENIZER_DIR names the tokenizer's folder."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # The executors' processes also hold what the stages before have left.
+    return packing.pack_documents(docs, tokenizer, cached_words=300_000)
 
 
 STAGES = [
