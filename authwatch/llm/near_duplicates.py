@@ -11,6 +11,11 @@ A text may lie within the threshold of another but not of the band's smallest
 text.  The distance 1 - J obeys the triangle inequality, so candidates are kept
 down to the similarity 2t - 1 that two neighbours of one text can have; only
 the exact comparison applies the threshold t itself.
+
+Texts may also share a band for a common passage alone.  Those that aren't
+close to the band's smallest text are therefore compared with each other: all
+pairs if they are few, else in finer bands, made of other values, until few are
+left in each.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +52,8 @@ class MinHash:
         return self.bands * self.rows
 
 
+#: Texts left over in a band that are compared in all pairs; more are put into finer bands.
+FEW_TEXTS = 16
 #: Texts and n-grams that one task compares exactly; larger groups are compared block by block.
 BLOCK_TEXTS = 512
 BLOCK_GRAMS = 2_000_000
@@ -129,8 +137,8 @@ def least_matches(compared: int, similarity: float, tolerance: float) -> int:
     return compared
 
 
-def _probable(pairs: DataFrame, similarity: float, minhash: MinHash) -> DataFrame:
-    """Drop pairs as soon as the values compared so far make ``similarity`` improbable."""
+def _probable(pairs: DataFrame, values: DataFrame, similarity: float, minhash: MinHash) -> DataFrame:
+    """Count the equal MinHash values of each pair; null as soon as those compared so far make ``similarity`` improbable."""
     steps = [(n, least_matches(n, similarity, minhash.tolerance)) for n in range(minhash.step, minhash.size + 1, minhash.step)]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,9 +149,63 @@ def _probable(pairs: DataFrame, similarity: float, minhash: MinHash) -> DataFram
                 part = slice(n - minhash.step, n)
                 matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
                 alive = alive[matches[alive] >= least]
-            yield batch.iloc[alive][["a", "b"]]
+            counted = pd.array([None] * len(batch), dtype="Int64")
+            counted[alive] = matches[alive]
+            yield batch[["a", "b"]].assign(matches=counted)
+
+    pairs = pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b")
+    return pairs.mapInPandas(compare, "a binary, b binary, matches long")
+
+
+def _finer_bands(members: DataFrame, values: DataFrame, minhash: MinHash, level: int) -> DataFrame:
+    """Divide each band's texts into as many new bands as a text had at first, of values drawn anew at each level."""
+    order = np.random.default_rng(level).permutation(minhash.size).reshape(minhash.bands, minhash.rows)
+
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            minima = np.frombuffer(b"".join(batch["minima"]), dtype=np.uint16).reshape(-1, minhash.size).astype(np.uint64)
+            bands = mix(batch["band"].to_numpy().view(np.uint64)[:, None] + np.arange(minhash.bands, dtype=np.uint64))
+            for r in range(minhash.rows):
+                bands = mix(bands * np.uint64(31) + minima[:, order[:, r]])
+            yield pd.DataFrame({"text_id": batch["text_id"], "bands": list(bands.view(np.int64))})
 
-    return pairs.mapInPandas(compare, "a binary, b binary")
+    divided = members.join(values, "text_id").select("text_id", "band", "minima").mapInPandas(divide, "text_id binary, bands array<long>")
+    return divided.select("text_id", F.explode("bands").alias("band"))
+
+
+def _candidates(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """Pairs of texts that connect all texts which share a band and probably reach ``threshold``.
+
+    The number of unequal MinHash values obeys the triangle inequality too.  A
+    text so close to the band's smallest one that all its own neighbours were
+    kept with that one is done; the others are compared further, unless all
+    texts of the band were kept.
+    """
+    values = texts.select("text_id", "minima")
+    loose = 2 * threshold - 1
+    close = minhash.size + least_matches(minhash.size, loose, minhash.tolerance) - least_matches(minhash.size, threshold, minhash.tolerance)
+    members, found, level = texts.select("text_id", F.explode("bands").alias("band")), [], 0
+    while True:
+        shared = members.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+        banded = materialise(members.join(shared, "band").where("text_id != first").select("band", "first", "text_id"), "banded")
+        pairs = banded.select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
+        compared = materialise(_probable(pairs, values, loose, minhash), "pairs")
+        found.append(compared.where("matches is not null").select("a", "b"))
+
+        others = compared.where(F.coalesce("matches", F.lit(0)) < close).select(
+            F.col("a").alias("first"), F.col("b").alias("text_id"), F.col("matches").isNull().alias("apart"))
+        left = banded.join(others, ["first", "text_id"]).select("band", "text_id", "apart")
+        sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any and n > 1").select("band", "n")
+        left = materialise(left.join(sizes, "band"), "left")
+        few = left.where(F.col("n") <= FEW_TEXTS)
+        pairs = few.select("band", F.col("text_id").alias("a"), F.col("apart").alias("a_apart")).join(
+            few.select("band", F.col("text_id").alias("b"), F.col("apart").alias("b_apart")), "band").where("a < b and (a_apart or b_apart)")
+        found.append(_probable(pairs.select("a", "b").distinct(), values, threshold, minhash).where("matches is not null").select("a", "b"))
+        many = left.where(F.col("n") > FEW_TEXTS)
+        if many.isEmpty():
+            return reduce(DataFrame.union, found)
+        level += 1
+        members = materialise(_finer_bands(many, values, minhash, level), "bands")
 
 
 def _compare_exactly(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -201,12 +263,7 @@ def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("grams").alias("grams"),
         F.first("minima").alias("minima"), F.first("bands").alias("bands")), "texts")
 
-    bands = texts.select("text_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(shared, "band").where("text_id != first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
-    values = texts.select("text_id", "minima")
-    pairs = pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b")
-    groups = connected_components(_probable(pairs, 2 * threshold - 1, minhash)).toDF("text_id", "group")
+    groups = connected_components(_candidates(texts, threshold, minhash)).toDF("text_id", "group")
 
     members = materialise(groups.join(texts.select("text_id", "copies", "doc", "grams"), "text_id"), "members")
     blocks = members.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))

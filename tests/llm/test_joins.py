@@ -65,6 +65,23 @@ def test_jaccard_join_finds_every_link(make_docs, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {c for c, _ in want.values()}
 
 
+def test_jaccard_join_finds_links_among_texts_with_common_passages(make_docs, monkeypatch):
+    rng, rows = random.Random(3), []
+    passage = " ".join(f"p{k}" for k in range(60))
+    for i in range(60):
+        own = [f"t{i}w{k}" for k in range(80)]
+        rows.append((len(rows), " ".join([passage, *own])))
+        if i % 4 == 0:
+            own[rng.randrange(80)] = "edited"
+            rows.append((len(rows), " ".join([passage, *own])))
+    sign = near_duplicates._signatures
+    # In a large corpus, texts with a common passage may share their only common band with all others.
+    monkeypatch.setattr(near_duplicates, "_signatures", lambda *given: sign(*given).withColumn(
+        "bands", F.array(F.lit(0).cast("long"))))
+    found = near_duplicates.ngram_jaccard_join(make_docs(rows))
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == _plain_join(rows)
+
+
 def test_jaccard_join_takes_odd_rows(make_docs, odd_texts):
     rows = near_duplicates.ngram_jaccard_join(make_docs(odd_texts)).collect()
     assert len(rows) == len(odd_texts)
