@@ -65,6 +65,17 @@ def _iban_checksum(hit: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda acc, c: F.when(c == "", acc).otherwise(step(acc, c) % 97)) == 1
 
 
+#: Characters of an IBAN without spaces, and the countries whose IBANs have so many.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items()) + r")\b"
+
 #: A span is kept from this score on.
 KEEP_SCORE = 0.6
 CONTEXT_BONUS = 0.2
@@ -75,7 +86,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _ip_parts, r"[0-9]\.[0-9]", 0.7, ("ip", "host", "address")),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _card_number, r"[0-9][ -]?[0-9]", 0.8, ("card", "visa", "payment", "karte", "carte", "tarjeta")),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(8, 15), r"\+[0-9]", 0.7, ("phone", "call", "tel", "fax")),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", _iban_checksum, "[A-Z]{2}[0-9]{2}", 0.8, ("iban", "account", "konto")),
+    Kind("iban", _IBAN, _iban_checksum, "[A-Z]{2}[0-9]{2}", 0.8, ("iban", "account", "konto")),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda hit: F.lit(True),
          "[0-9]{3}-[0-9]{2}-", 0.45, ("ssn", "social security", "tax id")),
 )

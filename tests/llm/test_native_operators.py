@@ -54,6 +54,15 @@ def test_personal_data_checksums_context_and_masks(make_docs):
     assert masked.first().text == ("IBAN [IBAN], not GB83 WEST 1234 5698 7654 32. SSN [NATIONAL_ID]. Part 987-65-4321. mail [EMAIL]")
 
 
+def test_ibans_end_where_their_country_says(make_docs):
+    # Examples from the standard's registry, with made-up words after them.
+    ibans = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    rows = [(i, iban + after) for i, (iban, after) in enumerate((iban, after) for iban in ibans for after in ("", " BIC COBADEFFXXX", " EUR 500"))]
+    for row in personal_data.find_personal_data(make_docs(rows)).collect():
+        assert [(s.start, s.end) for s in row.spans if s.kind == "iban"] == [(0, len(ibans[row.doc_id // 3]))]
+    assert all(r.text.startswith("[IBAN]") for r in personal_data.mask_personal_data(make_docs(rows)).collect())
+
+
 def test_many_spans_in_one_text(make_docs):
     row = personal_data.find_personal_data(make_docs([(1, "a@b.c " * 3000)])).first()
     assert [(s.start, s.end) for s in row.spans] == [(6 * i, 6 * i + 5) for i in range(3000)]
