@@ -27,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.components import connected_components
@@ -100,6 +100,11 @@ def _minima(grams: np.ndarray, begins: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _print(text: str) -> Column:
+    """Tells apart the texts of rows that repeat a key."""
+    return F.xxhash64(F.col(f"`{text}`"))
+
+
 def _signatures(docs: DataFrame, key: str, text: str, minhash: MinHash) -> DataFrame:
     def sign(texts: list) -> dict:
         prints, counts, values, keys = [], [], [], []
@@ -118,7 +123,7 @@ def _signatures(docs: DataFrame, key: str, text: str, minhash: MinHash) -> DataF
             keys += list(bands.view(np.int64))
         return {"text_id": prints, "grams": counts, "minima": values, "bands": keys}
 
-    named = docs.select(F.col(f"`{key}`").alias("doc"), F.when(F.col(f"`{key}`").isNotNull(), F.col(f"`{text}`")).alias("text"))
+    named = docs.select(F.col(f"`{key}`").alias("doc"), _print(text).alias("print"), F.when(F.col(f"`{key}`").isNotNull(), F.col(f"`{text}`")).alias("text"))
     return add_from_text(named, "text", "text_id binary, grams long, minima binary, bands array<long>", sign, keep_text=False)
 
 
@@ -258,6 +263,12 @@ def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that repeat a key count as documents of their own.  Other columns are
     dropped, and an empty table gives no rows.
     """
+    return _classified(docs, key, text, threshold, minhash).select(
+        F.col("doc").alias(key), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _classified(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD, minhash: MinHash = MinHash()) -> DataFrame:
+    """Each row's key and print with its class, the class's smallest key and the row's links; null for texts without words."""
     signed = materialise(_signatures(docs, key, text, minhash), "signatures")
     texts = materialise(signed.where("text_id is not null").groupBy("text_id").agg(
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("grams").alias("grams"),
@@ -280,16 +291,30 @@ def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text",
     known = texts.select("text_id", "copies", "doc").join(links, "text_id", "left").join(classes, "text_id", "left").withColumn(
         "class", F.coalesce("class", "text_id"))
     names = known.groupBy("class").agg(F.min("doc").alias("class_id"))
-    found = known.join(names, "class").select("text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc", "text_id").join(found, "text_id", "left").select(
-        F.col("doc").alias(key), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    found = known.join(names, "class").select("text_id", "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("doc", "print", "text_id").join(found, "text_id", "left").select("doc", "print", "class", "class_id", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Drop near-duplicates but for the one with the smallest key of each class; rows without a key stay.
+    """Drop near-duplicates but for one row with the smallest key of each class; rows without a key or words stay.
 
-    The keys to drop are written first: Spark then knows their size before it
-    plans the join, and needn't shuffle all texts for a short list.
+    A key may be repeated: each of its rows is judged by its own text, and of
+    equal rows one stays.  The rows to drop are written first: Spark then
+    knows their size before it plans the join, and needn't shuffle all texts
+    for a short list.
     """
-    extra = materialise(ngram_jaccard_join(docs, key, text).where(F.col(key) != F.col("class_id")).select(key), "extra")
-    return docs.join(extra, key, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    rows = _classified(docs, key, text).where("doc is not null and class is not null").groupBy("doc", "print", "class", "class_id").agg(
+        F.count("*").alias("n"))
+    rows = materialise(rows, "rows")
+    # Only a repeated key brings a class several rows with its smallest key.
+    first = rows.where("doc = class_id").groupBy("class").agg(F.min("print").alias("kept"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    repeated = rows.where("doc = class_id").join(first, "class").select("doc", "print", (F.col("print") == F.col("kept")).alias("once"))
+    extra = materialise(rows.where("doc != class_id").select("doc", "print", F.lit(False).alias("once")).union(repeated), "extra")
+
+    printed = docs.withColumn("_print", _print(text))
+    same = lambda listed: [printed[f"`{key}`"] == listed["doc"], printed["_print"] == listed["print"]]
+    kept = printed.join(extra, same(extra), "left_anti")
+    once = extra.where("once")
+    if not once.isEmpty():
+        kept = kept.union(printed.join(once, same(once), "left_semi").dropDuplicates([key, "_print"]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])

@@ -89,6 +89,13 @@ def test_jaccard_join_takes_odd_rows(make_docs, odd_texts):
     assert near_duplicates.ngram_jaccard_join(make_docs([])).count() == 0
 
 
+def test_one_of_each_class_stays_if_keys_repeat(make_docs):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(30)) for name in ("a", "b", "c"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (3, three + "!"), (None, one), (4, ""), (4, "")]
+    kept = [(r.doc_id, r.text.strip("!")) for r in near_duplicates.keep_one_per_class(make_docs(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (3, three), (None, one), (4, ""), (4, "")], key=str)
+
+
 def test_pairs_are_dropped_only_if_improbable():
     for n in (8, 48, 96):
         least = near_duplicates.least_matches(n, 0.8, 1e-4)
