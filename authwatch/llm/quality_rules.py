@@ -38,7 +38,7 @@ class Fence:
 FENCES = (
     Fence("symbol_share", 0.04),
     Fence("dup_line_share", 0.5),
-    Fence("repeat_share", 0.2),
+    Fence("repeat_share", 0.1),  # well below the fifth that fails any text
     Fence("mean_word_chars", 4.0, both_sides=True),
 )
 

@@ -122,3 +122,11 @@ def test_quality_thresholds_follow_the_group(make_docs):
     news = make_docs([(100 + i, plain + f" end{i}") for i in range(30)] + [(200, tables)], lang="fr")
     kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(wiki.union(news)).collect()}
     assert all(ok for i, ok in kept.items() if i != 200) and not kept[200]
+
+
+def test_repeated_words_are_judged_by_the_group(make_docs):
+    plain = " ".join(f"word{i}" for i in range(65))
+    repeating = plain + " one two three four five" * 3
+    rows = [(i, plain + f" end{i}") for i in range(30)] + [(100, repeating)]
+    found = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.apply_quality_rules(make_docs(rows)).collect()}
+    assert found.pop(100) == (False, False) and set(found.values()) == {(False, True)}
