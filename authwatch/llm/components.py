@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.llm.tables import materialise
+from authwatch.llm.tables import discard, materialise
+
+
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places, the smallest one that the links between ``a`` and ``b`` connect it with."""
+    smallest = np.arange(n)
+    while (smallest[a] != smallest[b]).any():
+        least = np.minimum(smallest[a], smallest[b])
+        np.minimum.at(smallest, smallest[a], least)
+        np.minimum.at(smallest, smallest[b], least)
+        smallest = smallest[smallest]
+    return smallest
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,6 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         outward = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
         least = outward.groupBy("node").agg(F.min("to").alias("least"))
         inward = outward.join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).where("node != to")
-        stars = materialise(inward.union(least).distinct(), "links")
+        last, stars = stars, materialise(inward.union(least).distinct(), "links")
+        discard(last)
     roots = stars.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return stars.select("node", F.col("to").alias("component")).union(roots)

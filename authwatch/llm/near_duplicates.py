@@ -14,8 +14,10 @@ the exact comparison applies the threshold t itself.
 
 Texts may also share a band for a common passage alone.  Those that aren't
 close to the band's smallest text are therefore compared with each other: all
-pairs if they are few, else in finer bands, made of other values, until few are
-left in each.
+pairs if they are few.  If they are many, their rarest n-grams take the place
+of bands.  A common passage is rarely among these, yet two texts within the
+threshold always share one.  Texts made of common passages only may still be
+left; they are compared with each other in tiles, inside tasks.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.llm.components import connected_components
+from authwatch.llm.components import connected_components, smallest_linked
 from authwatch.llm.hashing import mix, text_slices, token_hashes
-from authwatch.llm.tables import add_from_text, materialise
+from authwatch.llm.tables import add_from_text, discard, materialise
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -52,8 +54,13 @@ class MinHash:
         return self.bands * self.rows
 
 
-#: Texts left over in a band that are compared in all pairs; more are put into finer bands.
+#: Texts left over in a band that are compared in all pairs; of more, the rarest n-grams are compared.
 FEW_TEXTS = 16
+#: Counters that tell frequent n-grams from rare ones, and bits that mark the documents to compare: both of fixed size.
+COUNTERS = 1 << 20
+MARKS = 1 << 24
+#: Texts of one tile where all are compared by their MinHash values.
+TILE_TEXTS = 4096
 #: Texts and n-grams that one task compares exactly; larger groups are compared block by block.
 BLOCK_TEXTS = 512
 BLOCK_GRAMS = 2_000_000
@@ -162,55 +169,124 @@ def _probable(pairs: DataFrame, values: DataFrame, similarity: float, minhash: M
     return pairs.mapInPandas(compare, "a binary, b binary, matches long")
 
 
-def _finer_bands(members: DataFrame, values: DataFrame, minhash: MinHash, level: int) -> DataFrame:
-    """Divide each band's texts into as many new bands as a text had at first, of values drawn anew at each level."""
-    order = np.random.default_rng(level).permutation(minhash.size).reshape(minhash.bands, minhash.rows)
+def _chosen_texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen``, which name a document as ``doc``, with the document's whole text.
 
-    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A table of marked hashes, at most MARKS / 64 rows, keeps most other texts
+    out of the shuffle; the join drops the rest.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+    at = {"word": F.floor(place / 64), "bit": (place % 64).cast("int")}
+    marks = chosen.select("doc").withColumns(at).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    source = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null").withColumns(at)
+    marked = source.join(F.broadcast(marks), "word").where("shiftright(marks, bit) & 1 = 1")
+    return marked.select("doc", "text").join(chosen, "doc")
+
+
+def _own_ngrams(batch: pd.DataFrame) -> Iterator[tuple[bytes, np.ndarray]]:
+    """The different n-grams of each text; a repeated key may have brought another text, which is left out."""
+    texts = batch["text"].tolist()
+    for part in text_slices(texts):
+        grams, begins = word_ngrams(texts[part])
+        for i, (own, wanted) in enumerate(zip(_fingerprints(grams, begins), batch["text_id"][part])):
+            if own == wanted:
+                yield wanted, np.unique(grams[begins[i]:begins[i + 1]])
+
+
+def _rarest_ngrams(texts: DataFrame, threshold: float) -> DataFrame:
+    """For each text, n-grams of which two texts within ``threshold`` always share one, as bands.
+
+    Two sets with this similarity have a share of ``threshold`` in common.  In
+    any fixed order of all n-grams, one of the common ones is therefore among
+    the first 1 - ``threshold`` of either set.  The order is by how often an
+    n-gram's counter was met, so frequent passages come last.
+    """
+    slot = lambda grams: (grams >> np.uint64(32)).astype(np.int64) % COUNTERS
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            minima = np.frombuffer(b"".join(batch["minima"]), dtype=np.uint16).reshape(-1, minhash.size).astype(np.uint64)
-            bands = mix(batch["band"].to_numpy().view(np.uint64)[:, None] + np.arange(minhash.bands, dtype=np.uint64))
-            for r in range(minhash.rows):
-                bands = mix(bands * np.uint64(31) + minima[:, order[:, r]])
-            yield pd.DataFrame({"text_id": batch["text_id"], "bands": list(bands.view(np.int64))})
+            slots, n = np.unique(np.concatenate([slot(g) for _, g in _own_ngrams(batch)] or [np.zeros(0, np.int64)]), return_counts=True)
+            yield pd.DataFrame({"slot": slots, "n": n})
 
-    divided = members.join(values, "text_id").select("text_id", "band", "minima").mapInPandas(divide, "text_id binary, bands array<long>")
-    return divided.select("text_id", F.explode("bands").alias("band"))
+    counted = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    met = np.zeros(COUNTERS, dtype=np.int64)
+    met[counted["slot"]] = counted["n"]
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text_id, grams in _own_ngrams(batch):
+                often = met[slot(grams)]
+                first = np.lexsort((grams, often))[:len(grams) - math.ceil(threshold * len(grams) - 1e-9) + 1]
+                rows.append((text_id, grams[first[often[first] > 1]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["text_id", "bands"])
+
+    return texts.mapInPandas(choose, "text_id binary, bands array<long>").select("text_id", F.explode("bands").alias("band"))
+
+
+def _match_in_tiles(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """Links that connect all texts which probably reach ``threshold``; every two of ``texts`` meet in one tile."""
+    steps = [(n, least_matches(n, threshold, minhash.tolerance)) for n in range(minhash.step, minhash.size + 1, minhash.step)]
+    blocks = math.ceil(texts.count() / (TILE_TEXTS // 2))
+    block = F.pmod(F.xxhash64("text_id"), F.lit(blocks)).cast("int")
+    dealt = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def match(tile: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(tile["minima"]), dtype=np.uint16).reshape(-1, minhash.size)
+        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        for row in range(len(tile) - 1):
+            alive, matches = np.arange(row + 1, len(tile)), 0
+            for n, least in steps:
+                part = slice(n - minhash.step, n)
+                matches = matches + (values[alive, part] == values[row, part]).sum(axis=1)
+                alive, matches = alive[matches >= least], matches[matches >= least]
+            pairs.append(np.stack([np.full(len(alive), row), alive]))
+        ids = tile["text_id"].to_numpy()
+        return pd.DataFrame({"a": ids[smallest_linked(len(ids), *np.concatenate(pairs, axis=1))], "b": ids}).query("a != b")
+
+    return dealt.groupBy(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")).applyInPandas(
+        match, "a binary, b binary")
 
 
-def _candidates(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    """Pairs of texts that connect all texts which share a band and probably reach ``threshold``.
+def _match_in_bands(members: DataFrame, values: DataFrame, threshold: float, minhash: MinHash) -> tuple[list[DataFrame], DataFrame]:
+    """Pairs that connect the texts of each band which probably reach ``threshold``, and the texts of bands with too many left.
 
     The number of unequal MinHash values obeys the triangle inequality too.  A
     text so close to the band's smallest one that all its own neighbours were
     kept with that one is done; the others are compared further, unless all
     texts of the band were kept.
     """
-    values = texts.select("text_id", "minima")
     loose = 2 * threshold - 1
     close = minhash.size + least_matches(minhash.size, loose, minhash.tolerance) - least_matches(minhash.size, threshold, minhash.tolerance)
-    members, found, level = texts.select("text_id", F.explode("bands").alias("band")), [], 0
-    while True:
-        shared = members.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-        banded = materialise(members.join(shared, "band").where("text_id != first").select("band", "first", "text_id"), "banded")
-        pairs = banded.select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
-        compared = materialise(_probable(pairs, values, loose, minhash), "pairs")
-        found.append(compared.where("matches is not null").select("a", "b"))
-
-        others = compared.where(F.coalesce("matches", F.lit(0)) < close).select(
-            F.col("a").alias("first"), F.col("b").alias("text_id"), F.col("matches").isNull().alias("apart"))
-        left = banded.join(others, ["first", "text_id"]).select("band", "text_id", "apart")
-        sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any and n > 1").select("band", "n")
-        left = materialise(left.join(sizes, "band"), "left")
-        few = left.where(F.col("n") <= FEW_TEXTS)
-        pairs = few.select("band", F.col("text_id").alias("a"), F.col("apart").alias("a_apart")).join(
-            few.select("band", F.col("text_id").alias("b"), F.col("apart").alias("b_apart")), "band").where("a < b and (a_apart or b_apart)")
-        found.append(_probable(pairs.select("a", "b").distinct(), values, threshold, minhash).where("matches is not null").select("a", "b"))
-        many = left.where(F.col("n") > FEW_TEXTS)
-        if many.isEmpty():
-            return reduce(DataFrame.union, found)
-        level += 1
-        members = materialise(_finer_bands(many, values, minhash, level), "bands")
+    shared = members.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    banded = materialise(members.join(shared, "band").where("text_id != first").select("band", "first", "text_id"), "banded")
+    pairs = banded.select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
+    compared = materialise(_probable(pairs, values, loose, minhash), "pairs")
+
+    others = compared.where(F.coalesce("matches", F.lit(0)) < close).select(
+        F.col("a").alias("first"), F.col("b").alias("text_id"), F.col("matches").isNull().alias("apart"))
+    left = banded.join(others, ["first", "text_id"]).select("band", "text_id", "apart")
+    sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any and n > 1").select("band", "n")
+    left = materialise(left.join(sizes, "band"), "left")
+    discard(banded)
+    few = left.where(F.col("n") <= FEW_TEXTS)
+    pairs = few.select("band", F.col("text_id").alias("a"), F.col("apart").alias("a_apart")).join(
+        few.select("band", F.col("text_id").alias("b"), F.col("apart").alias("b_apart")), "band").where("a < b and (a_apart or b_apart)")
+    near = _probable(pairs.select("a", "b").distinct(), values, threshold, minhash)
+    return [d.where("matches is not null").select("a", "b") for d in (compared, near)], left.where(F.col("n") > FEW_TEXTS).select("text_id").distinct()
+
+
+def _candidates(docs: DataFrame, key: str, text: str, texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """Pairs of texts that connect all texts which share a band and probably reach ``threshold``."""
+    values = texts.select("text_id", "minima")
+    found, many = _match_in_bands(texts.select("text_id", F.explode("bands").alias("band")), values, threshold, minhash)
+    if not many.isEmpty():
+        whole = materialise(_chosen_texts(docs, key, text, many.join(texts.select("text_id", "doc"), "text_id")), "many")
+        more, many = _match_in_bands(materialise(_rarest_ngrams(whole, threshold), "rare"), values, threshold, minhash)
+        found += more
+        if not many.isEmpty():
+            found.append(_match_in_tiles(materialise(many.join(values, "text_id"), "tiled"), threshold, minhash))
+    return reduce(DataFrame.union, found)
 
 
 def _compare_exactly(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -274,13 +350,12 @@ def _classified(docs: DataFrame, key: str, text: str, threshold: float = THRESHO
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("grams").alias("grams"),
         F.first("minima").alias("minima"), F.first("bands").alias("bands")), "texts")
 
-    groups = connected_components(_candidates(texts, threshold, minhash)).toDF("text_id", "group")
+    groups = connected_components(_candidates(docs, key, text, texts, threshold, minhash)).toDF("text_id", "group")
 
     members = materialise(groups.join(texts.select("text_id", "copies", "doc", "grams"), "text_id"), "members")
     blocks = members.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
-    source = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
-    whole = source.join(placed, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    whole = _chosen_texts(docs, key, text, placed).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     compared = whole.select("text_id", "text", "copies", "group", "block", F.least("block", "other").alias("left"),
                             F.greatest("block", "other").alias("right")).groupBy("group", "left", "right").applyInPandas(
         lambda group: _compare_exactly(group, threshold), "text_id binary, with binary, links long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,11 +12,23 @@ from pyspark.sql.types import StructType
 from authwatch.session import new_run_dir
 
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once and read it back: later steps don't repeat its work, and lost executors don't lose it."""
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table from ``materialise`` that nothing reads any more."""
+    spark, path = table.sparkSession, _written.pop(table)
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def add_from_text(docs: DataFrame, text: str, added: str, make: Callable[[list], dict], keep_text: bool = True) -> DataFrame:

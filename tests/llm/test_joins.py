@@ -82,6 +82,33 @@ def test_jaccard_join_finds_links_among_texts_with_common_passages(make_docs, mo
     assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == _plain_join(rows)
 
 
+def test_jaccard_join_finds_links_among_texts_made_of_common_lines(make_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_TEXTS", 2)
+    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 16)
+    rng, rows = random.Random(8), []
+    lines = [" ".join(f"l{i}w{k}" for k in range(12)) for i in range(30)]
+    for i in range(50):
+        own = rng.sample(lines, 10)
+        rows.append((len(rows), " ".join(own)))
+        if i % 5 == 0:
+            rows.append((len(rows), " ".join(own) + " a b"))
+    sign = near_duplicates._signatures
+    monkeypatch.setattr(near_duplicates, "_signatures", lambda *given: sign(*given).withColumn(
+        "bands", F.array(F.lit(0).cast("long"))))
+    found = near_duplicates.ngram_jaccard_join(make_docs(rows))
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == _plain_join(rows)
+
+
+def test_common_passages_give_candidates_in_proportion(spark, make_docs):
+    def shared_ngrams(n):
+        passage = " ".join(f"p{k}" for k in range(60))
+        rows = [(i, " ".join([passage, *(f"t{i // 2}w{k}" for k in range(60)), f"e{i}"])) for i in range(n)]
+        texts = near_duplicates._signatures(make_docs(rows), "doc_id", "text", near_duplicates.MinHash()).selectExpr("doc", "text_id")
+        return near_duplicates._rarest_ngrams(texts.join(make_docs(rows).selectExpr("doc_id AS doc", "text"), "doc"), 0.8).count()
+
+    assert 0 < shared_ngrams(200) <= 2.2 * shared_ngrams(100)
+
+
 def test_jaccard_join_takes_odd_rows(make_docs, odd_texts):
     rows = near_duplicates.ngram_jaccard_join(make_docs(odd_texts)).collect()
     assert len(rows) == len(odd_texts)
