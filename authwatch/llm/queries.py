@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from authwatch.llm import (
     byte_bpe,
+    filter_audit,
     language,
     licenses,
     near_duplicates,
@@ -18,9 +19,12 @@ from authwatch.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    simhash,
+    token_alignment,
     toxicity,
     vector_search,
 )
+from authwatch.llm.tables import materialise
 from authwatch.session import table
 
 #: Kinds of personal data whose spans depend on no score or context.
@@ -128,3 +132,32 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     found = vector_search.exact_top_k(vectors, vectors.where("id % 20 = 0"), 20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each language, with the good and toxic documents lost."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.failed_filters(docs).join(labels, "doc_id", "left")
+    return filter_audit.audit_filter_orders(failures, marks=("good", "toxic"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the linked ids are in all of them.
+
+    The files default to a byte-level BPE and a sentence piece model in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = materialise(token_alignment.align_tokens(docs, rank_file, model_file, digest=lambda groups: hashlib.sha256(groups).hexdigest()), "aligned")
+    return token_alignment.score_links(aligned, token_alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the component of documents that differ in up to two of its bits."""
+    found = simhash.simhash_components(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
