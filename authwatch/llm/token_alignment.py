@@ -31,6 +31,9 @@ from authwatch.llm.hashing import text_slices
 
 #: Sentence pieces write a space as this character.
 _PIECE_SPACE = "▁"
+#: Characters of the texts, and documents with their links, that are handled at once.
+SLICE_CHARS = 500_000
+SLICE_ROWS = 1000
 _LINKS = "pair_a array<int>, pair_b array<int>"
 
 
@@ -79,10 +82,9 @@ def _ends(tokens: pa.ListArray, token_bytes: pa.BinaryArray, name: str) -> pa.Ta
     return pa.table({"end": pc.cumulative_sum(lengths), name: ids, f"at_{name}": pa.array(np.arange(len(ids)))})
 
 
-def _group_texts(a: pa.Table, b: pa.Table, links: pa.Table) -> pa.BinaryArray:
+def _group_texts(a: pa.Table, b: pa.Table, links: pa.Table, size: int) -> pa.BinaryArray:
     """All ids as text in the order of the groups, with A's before B's in each."""
-    last_a, last_b = (np.unique(links[f"at_{side}"].to_numpy()) for side in "ab")
-    size = int(max(pc.max(a["a"]).as_py(), pc.max(b["b"]).as_py())) + 1
+    last_a, last_b = (at[np.diff(at, prepend=-1) != 0] for at in (links["at_a"].to_numpy(), links["at_b"].to_numpy()))
     places, marked = [], []
     for ids, last, other, mark in ((a["a"], last_a, np.concatenate(([-1], last_b)), 1), (b["b"], last_b, last_a, 2)):
         ends = np.zeros(len(ids), dtype=np.int64)
@@ -108,15 +110,16 @@ def _aligned(texts: list[str | None], a: _Side, b: _Side, digest: Callable[[byte
     if len(kept):
         tokens = {n: t.filter(same) for n, t in tokens.items()}
         ends = {n: _ends(tokens[n], side.token_bytes, n) for n, side in (("a", a), ("b", b))}
-        links = ends["a"].join(ends["b"], "end", join_type="inner", use_threads=False).sort_by([("at_a", "ascending"), ("at_b", "ascending")])
+        links = ends["a"].select(["end", "at_a"]).join(ends["b"].select(["end", "at_b"]), "end", join_type="inner", use_threads=False).sort_by(
+            [("at_a", "ascending"), ("at_b", "ascending")])
         parents = pc.list_parent_indices(tokens["a"]).to_numpy()[links["at_a"].to_numpy()]
         new = np.diff(links["end"].to_numpy(), prepend=-1) != 0
         for name, t in tokens.items():
             counts[f"n_{name}"][kept] = pc.list_value_length(t).to_numpy()
-            pairs[name] = links[name].to_numpy()
+            pairs[name] = ends[name][name].to_numpy()[links[f"at_{name}"].to_numpy()]
         counts["n_links"][kept] = np.bincount(parents, minlength=len(kept))
         counts["n_groups"][kept] = np.bincount(parents[new], minlength=len(kept))
-        written = _group_texts(ends["a"], ends["b"], links)
+        written = _group_texts(ends["a"], ends["b"], links, max(len(a.token_bytes), len(b.token_bytes)))
         begins = np.concatenate(([0], np.cumsum((counts["n_a"] + counts["n_b"])[kept])))
         offsets = np.frombuffer(written.buffers()[1], dtype=np.int32)[begins]
         whole = memoryview(written.buffers()[2])
@@ -149,7 +152,7 @@ def align_tokens(docs: DataFrame, rank_file: str, model_file: str, text: str = "
         a, b = _byte_side(rank_file), _piece_side(model_file)
         for batch in batches:
             texts = batch.column(len(names)).to_pylist()
-            for part in text_slices(texts):
+            for part in text_slices(texts, SLICE_CHARS):
                 kept = [batch.column(i).slice(part.start, part.stop - part.start) for i in range(len(names))]
                 new = _aligned(texts[part], a, b, digest)
                 yield pa.RecordBatch.from_arrays([*kept, *new.values()], names=[*names, *new])
@@ -157,6 +160,10 @@ def align_tokens(docs: DataFrame, rank_file: str, model_file: str, text: str = "
     return docs.select(*[f"`{n}`" for n in names], F.col(f"`{text}`").alias("text")).mapInArrow(align, StructType([*others, *added]))
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS))
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links of the corpus hold each pair of ids: ``pair_a``, ``pair_b``, ``n``.
 
@@ -167,7 +174,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
+        for batch in _few_rows(batches):
             a, b = (pc.list_flatten(batch.column(k)) for k in (0, 1))
             new = pa.table({"pair_a": a, "pair_b": b, "n": pa.array(np.ones(len(a), dtype=np.int64))})
             new = new.group_by(["pair_a", "pair_b"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair_a", "pair_b", "n"])
@@ -196,7 +203,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     names = [f.name for f in others]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             pairs = [batch.column(len(names) + k) for k in (0, 1)]
             found = pc.index_in(pa.array(key(*(pc.list_flatten(p).to_numpy() for p in pairs))), value_set=keys).to_numpy()
             ends = np.cumsum(pc.list_value_length(pairs[0]).to_numpy())
