@@ -15,7 +15,7 @@ bucket; even an IP holding a third of all events contributes only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.config import DetectionParams
@@ -43,6 +43,15 @@ def bucket_counts(failures: DataFrame, params: DetectionParams = DEFAULT) -> Dat
     )
 
 
+def reached_chunks(bucket: Column, params: DetectionParams, chunk_seconds: int) -> Column:
+    """The chunks of time whose windows hold a bucket: its own, and the next one if it starts within a window's reach."""
+    if chunk_seconds % params.bucket_seconds or chunk_seconds <= params.window_span:
+        raise ValueError("chunk_seconds must be a multiple of the bucket width longer than a window")
+    home = F.floor(bucket / F.lit(chunk_seconds)).cast("bigint")
+    reach = F.floor((bucket + F.lit(params.window_span)) / F.lit(chunk_seconds)).cast("bigint")
+    return F.when(reach > home, F.array(home, reach)).otherwise(F.array(home))
+
+
 def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_seconds: int = 86_400) -> DataFrame:
     """For each occupied bucket, the IP's failures over the N buckets ending there.
 
@@ -53,14 +62,8 @@ def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_
     (N-1)*B before a chunk starts are copied into it, as its first windows
     reach back across the boundary, and only the chunk's own buckets are kept.
     """
-    if chunk_seconds % params.bucket_seconds or chunk_seconds <= params.window_span:
-        raise ValueError("chunk_seconds must be a multiple of the bucket width longer than a window")
-    chunk = F.floor(F.col("bucket") / F.lit(chunk_seconds)).cast("bigint")
-    reach = F.floor((F.col("bucket") + F.lit(params.window_span)) / F.lit(chunk_seconds)).cast("bigint")
-    copies = counts.select(
-        "*", chunk.alias("_home"),
-        F.explode(F.when(reach > chunk, F.array(chunk, reach)).otherwise(F.array(chunk))).alias("_chunk"),
-    )
+    chunks = reached_chunks(F.col("bucket"), params, chunk_seconds)
+    copies = counts.select("*", chunks[0].alias("_home"), F.explode(chunks).alias("_chunk"))
     frame = Window.partitionBy("source_ip", "_chunk").orderBy("bucket").rangeBetween(-params.window_span, 0)
     summed = copies.withColumn("window_sum", F.sum("count").over(frame))
     return summed.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
@@ -109,3 +112,35 @@ def window_alert_keys(failures: DataFrame, params: DetectionParams = DEFAULT) ->
         (F.col("bucket") - F.lit(params.window_span)).alias("window_start"),
         F.col("window_sum").alias("window_count"),
     )
+
+
+def bucket_summaries(failures: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+    """Each (source_ip, bucket) with its ``count`` and its earliest ``times``, T at most.
+
+    That is all the alert rule needs to know about a bucket, and summaries of
+    parts of the failures can be merged, so the failures needn't be kept.
+    """
+    keys = ["source_ip", "bucket"]
+    order = Window.partitionBy(*keys).orderBy("ts")
+    earliest = failures.select(*keys, "ts", F.row_number().over(order).alias("_k")).where(F.col("_k") <= params.threshold)
+    times = earliest.groupBy(*keys).agg(F.sort_array(F.collect_list("ts")).alias("times"))
+    return failures.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")).join(times, keys)
+
+
+def merge_summaries(summaries: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+    """One summary per (source_ip, bucket) out of several."""
+    times = F.sort_array(F.flatten(F.collect_list("times")))
+    return summaries.groupBy("source_ip", "bucket").agg(
+        F.sum("count").alias("count"), F.slice(times, 1, params.threshold).alias("times"))
+
+
+def summary_alerts(summaries: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+    """The rows of ``threshold_alerts`` from one summary per bucket."""
+    hits = trailing_counts(summaries, params).where(F.col("window_sum") >= params.threshold)
+    k = F.greatest(F.lit(1), F.lit(params.threshold) - F.col("window_sum") + F.col("count")).cast("int")
+    return hits.select(
+        "source_ip",
+        (F.col("bucket") - F.lit(params.window_span)).alias("window_start"),
+        F.col("window_sum").alias("window_count"),
+        F.element_at("times", k).alias("first_seen_ts"),
+    )

@@ -3,34 +3,39 @@
 Two sinks are offered:
 
 * ``run_window_alerts`` keeps every window's alert current: each micro-batch
-  appends its failures to a failure log (partitioned by epoch day) and
-  recomputes exactly the windows its failures can change, so a late failure
-  rechecks every window that contains it.  Readers take each window's newest
-  version, which equals the batch rule over all input.
+  adds a summary of each bucket of its failures to a log (partitioned by
+  epoch day) and recomputes exactly the windows its failures can change, so a
+  late failure rechecks every window that contains it.  Readers take each
+  window's newest version, which equals the batch rule over all input.
 * ``run_first_alerts`` emits each (IP, window) once, when first crossed, from
-  per-IP state kept by ``applyInPandasWithState``: bucket counts and the
-  windows already alerted.  Rows are appended to a file sink and never
-  revised.
+  state kept by ``applyInPandasWithState`` for each IP and stretch of time:
+  bucket counts and the windows already alerted.  Rows are appended to a file
+  sink and never revised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from authwatch.config import DetectionParams
-from authwatch.operators.detection import event_failures, threshold_alerts
-from authwatch.streaming.common import latest_version, read_store, run_to_end, write_batch
+from authwatch.operators.detection import (
+    bucket_summaries,
+    event_failures,
+    merge_summaries,
+    reached_chunks,
+    summary_alerts,
+)
+from authwatch.streaming.common import latest_version, merge_batches, read_store, run_to_end, write_batch
 
 DEFAULT = DetectionParams()
 DAY = 86_400
 ALERT_SCHEMA = "source_ip string, window_start bigint, window_count bigint, first_seen_ts timestamp"
-FAILURE_SCHEMA = "source_ip string, ts timestamp, bucket bigint, day bigint"
+FAILURE_SCHEMA = "source_ip string, bucket bigint, count bigint, times array<timestamp>, day bigint"
 
 
 def affected_window_alerts(batch_failures: DataFrame, failure_log: str,
@@ -38,8 +43,8 @@ def affected_window_alerts(batch_failures: DataFrame, failure_log: str,
     """Alerts of every window a micro-batch's failures can change.
 
     The batch's (IP, bucket) pairs are expanded into the buckets that share a
-    window with them; only those buckets of the failure log are read (the
-    day partitions are pruned first), and the batch rule runs over them.
+    window with them; only those buckets' summaries are read from the log
+    (the day partitions are pruned first), and the batch rule runs over them.
     """
     spark = batch_failures.sparkSession
     span, step = params.window_span, params.bucket_seconds
@@ -54,8 +59,8 @@ def affected_window_alerts(batch_failures: DataFrame, failure_log: str,
     if not days:
         return spark.createDataFrame([], ALERT_SCHEMA)
     log = read_store(spark, failure_log, FAILURE_SCHEMA).where(F.col("day").isin(days))
-    relevant = log.join(needed, ["source_ip", "bucket"], "left_semi").select("source_ip", "ts", "bucket")
-    alerts = threshold_alerts(relevant, params)
+    relevant = log.join(needed, ["source_ip", "bucket"], "left_semi")
+    alerts = summary_alerts(merge_summaries(relevant, params), params)
     return alerts.join(
         ends, (alerts["source_ip"] == ends["source_ip"]) & (alerts["window_start"] + span == ends["_end"]), "left_semi"
     )
@@ -71,43 +76,57 @@ def touched_days(failures: DataFrame, reach: int) -> list[int]:
     return sorted(r.d for r in rows)
 
 
-def append_failure_log(batch_failures: DataFrame, failure_log: str, batch_id: int) -> None:
-    rows = batch_failures.select(
-        "source_ip", "ts", "bucket", F.floor(F.col("bucket") / DAY).cast("bigint").alias("day")
-    )
-    write_batch(rows, failure_log, batch_id, partition_by=["day"])
+def day_of(seconds: str) -> Column:
+    """The epoch day by which a log is partitioned."""
+    return F.floor(F.col(seconds) / DAY).cast("bigint").alias("day")
+
+
+def append_failure_log(batch_failures: DataFrame, failure_log: str, batch_id: int, params: DetectionParams = DEFAULT) -> None:
+    """Add the summaries of a micro-batch's buckets; those of earlier ones are merged where many have come together."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_summaries(rows, params).select("*", day_of("bucket"))
+
+    merge_batches(batch_failures.sparkSession, failure_log, FAILURE_SCHEMA, batch_id, merge, ["day"])
+    write_batch(bucket_summaries(batch_failures, params).select("*", day_of("bucket")), failure_log, batch_id, ["day"])
+
+
+def write_window_alerts(batch_failures: DataFrame, failure_log: str, alert_log: str, batch_id: int, params: DetectionParams) -> None:
+    """Note a micro-batch's failures and write the windows that they change."""
+    append_failure_log(batch_failures, failure_log, batch_id, params)
+    merge_batches(batch_failures.sparkSession, alert_log, ALERT_SCHEMA, batch_id, newest_alerts)
+    write_batch(affected_window_alerts(batch_failures, failure_log, params), alert_log, batch_id)
+
+
+def newest_alerts(alerts: DataFrame) -> DataFrame:
+    return latest_version(alerts, ["source_ip", "window_start"])
 
 
 def run_window_alerts(events: DataFrame, out_dir: str, checkpoint: str,
                       params: DetectionParams = DEFAULT):
     """Keep sliding-window alerts current as events stream in."""
-    failure_log, alert_log = f"{out_dir}/failures", f"{out_dir}/alerts"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         failures = event_failures(batch, params).persist()
-        append_failure_log(failures, failure_log, batch_id)
-        write_batch(affected_window_alerts(failures, failure_log, params), alert_log, batch_id)
+        write_window_alerts(failures, f"{out_dir}/failures", f"{out_dir}/alerts", batch_id, params)
         failures.unpersist()
 
     return run_to_end(events.writeStream.foreachBatch(sink), checkpoint)
 
 
 def read_window_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    alerts = read_store(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
-    return latest_version(alerts, ["source_ip", "window_start"])
+    return newest_alerts(read_store(spark, f"{out_dir}/alerts", ALERT_SCHEMA))
 
 
-# -- insert-once alerts from per-IP state -------------------------------------------------
+# -- insert-once alerts from state ---------------------------------------------------------
 
 FIRST_ALERT_OUTPUT = "source_ip string, window_start long, window_count long, first_us long"
 FIRST_ALERT_STATE = "buckets array<long>, counts array<long>, firsts array<long>, alerted array<long>"
 
 
-def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
+def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None, chunk_seconds: int):
     span, step, threshold = params.window_span, params.bucket_seconds, params.threshold
 
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ip,) = key
+        ip, stretch = key
         if state.hasTimedOut:
             state.remove()
             return
@@ -119,13 +138,7 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
             table, done = {}, set()
         touched = set()
         for chunk in chunks:
-            buckets = chunk["bucket"].to_numpy()
-            micros = chunk["us"].to_numpy()
-            order = np.argsort(buckets, kind="stable")
-            keys, starts = np.unique(buckets[order], return_index=True)
-            firsts = np.minimum.reduceat(micros[order], starts)
-            sizes = np.add.reduceat(chunk["n"].to_numpy()[order], starts)
-            for b, n, first in zip(keys.tolist(), sizes.tolist(), firsts.tolist()):
+            for b, n, first in zip(chunk["bucket"].tolist(), chunk["n"].tolist(), chunk["us"].tolist()):
                 entry = table.setdefault(b, [0, first])
                 entry[0] += n
                 entry[1] = min(entry[1], first)
@@ -134,7 +147,7 @@ def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None):
         ends = sorted({e for b in touched for e in range(b, b + span + 1, step) if e in table})
         for end in ends:
             start = end - span
-            if start in done:
+            if start in done or end // chunk_seconds != stretch:
                 continue
             total = sum(table[b][0] for b in range(start, end + 1, step) if b in table)
             if total >= threshold:
@@ -162,12 +175,18 @@ def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
-                        allowed_lateness_seconds: int | None = None) -> DataFrame:
+                        allowed_lateness_seconds: int | None = None, chunk_seconds: int = 604_800) -> DataFrame:
     """Append-only alerts: one row per (IP, window_start) when first crossed.
 
     ``window_count`` is the window's sum at detection.  With a lateness
-    bound, a watermark drops older rows and per-IP state older than N*B plus
-    the bound expires; without one nothing is dropped and state is kept.
+    bound, a watermark drops older rows and state older than N*B plus the
+    bound expires; without one nothing is dropped and state is kept.
+
+    State is kept for each IP and each ``chunk_seconds`` of event time, so an
+    update reads and writes only the stretch that its failures fall in,
+    however long the IP's history is, and a busy IP's stretches are spread
+    over tasks.  Buckets whose windows reach into the next stretch count there
+    too.
 
     Failures are counted per IP and bucket where they are read, so that a busy
     IP sends its task a few counts instead of every failure.  A count carries
@@ -180,8 +199,9 @@ def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
     if allowed_lateness_seconds is not None:
         failures = failures.withWatermark("ts", f"{allowed_lateness_seconds} seconds")
         timeout = GroupStateTimeout.EventTimeTimeout
-    alerts = failures.groupBy("source_ip").applyInPandasWithState(
-        _first_alert_fn(params, allowed_lateness_seconds), FIRST_ALERT_OUTPUT, FIRST_ALERT_STATE, "append", timeout
+    failures = failures.withColumn("chunk", F.explode(reached_chunks(F.col("bucket"), params, chunk_seconds)))
+    alerts = failures.groupBy("source_ip", "chunk").applyInPandasWithState(
+        _first_alert_fn(params, allowed_lateness_seconds, chunk_seconds), FIRST_ALERT_OUTPUT, FIRST_ALERT_STATE, "append", timeout
     )
     return alerts.select(
         "source_ip", "window_start", "window_count", F.timestamp_micros("first_us").alias("first_seen_ts")

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from authwatch.config import DetectionParams
 from authwatch.operators import delivery as dlv
 from authwatch.sources.deliveries import counted_failures, decode_delivery_records
-from authwatch.streaming.alerts import touched_days
-from authwatch.streaming.common import read_store, run_to_end, write_batch
+from authwatch.streaming.alerts import day_of, touched_days
+from authwatch.streaming.common import merge_batches, read_store, run_to_end, write_batch
+from authwatch.streaming.speed import without_known
 
 DEFAULT = DetectionParams()
 DELTA_SCHEMA = "source_ip string, bucket bigint, count bigint, day bigint"
-DAY = 86_400
-ALERT_SCHEMA = "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, delivery_id bigint"
+ALERT_SCHEMA = "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, delivery_id bigint, day bigint"
 KEYS, ORDER = ["delivery_id", "invoked_at"], ["invoked_at", "delivery_id"]
 
 
@@ -51,6 +51,10 @@ def _prior_counts(spark: SparkSession, delta_log: str, batch_id: int, needed: Da
     return wanted.groupBy("source_ip", "bucket").agg(F.sum("count").alias("count"))
 
 
+def _merge_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("source_ip", "bucket", "day").agg(F.sum("count").alias("count"))
+
+
 def run_speed_layer(deliveries: DataFrame, out_dir: str, checkpoint: str, params: DetectionParams = DEFAULT):
     delta_log, alert_log, summary_log = f"{out_dir}/count_deltas", f"{out_dir}/alerts", f"{out_dir}/summaries"
     span, step = params.window_span, params.bucket_seconds
@@ -62,18 +66,17 @@ def run_speed_layer(deliveries: DataFrame, out_dir: str, checkpoint: str, params
             "source_ip", F.explode(F.sequence(F.col("newest_bucket") - span, F.col("newest_bucket"), F.lit(step)))
             .alias("bucket")
         ).distinct()
+        merge_batches(spark, delta_log, DELTA_SCHEMA, batch_id, _merge_deltas, ["day"])
         prior = _prior_counts(spark, delta_log, batch_id, needed)
         sums = dlv.probe_window_sums(failures, KEYS, ORDER, params, prior).persist()
         fresh = dlv.first_alerts(sums, KEYS, ORDER, params).select(
             "source_ip", "window_start", "window_count", "first_seen_ts", "delivery_id"
         )
-        earlier = read_store(spark, alert_log, ALERT_SCHEMA).where(F.col("batch") < batch_id)
-        fresh = fresh.join(earlier.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_anti")
-        write_batch(fresh, alert_log, batch_id)
+        fresh = without_known(fresh, alert_log, ALERT_SCHEMA, batch_id, touched_days(failures, span))
+        write_batch(fresh, alert_log, batch_id, ["day"])
         write_batch(dlv.delivery_summary(batch, failures, params, sums), summary_log, batch_id)
-        deltas = failures.groupBy("source_ip", "bucket").agg(F.count(F.lit(1)).alias("count")).withColumn(
-            "day", F.floor(F.col("bucket") / DAY).cast("bigint"))
-        write_batch(deltas, delta_log, batch_id, partition_by=["day"])
+        deltas = failures.groupBy("source_ip", "bucket").agg(F.count(F.lit(1)).alias("count")).withColumn("day", day_of("bucket"))
+        write_batch(deltas, delta_log, batch_id, ["day"])
         sums.unpersist()
         failures.unpersist()
 

@@ -1,17 +1,15 @@
-"""A priority view kept current while events stream in.
-
-Each micro-batch appends its failures to the failure log and refreshes the
-windows they touch, and appends the batch's partial reputation (status
-counts, first and last seen per IP).  Partial reputations merge exactly by
-sum, min and max, so the all-time reputation is re-merged from them at most
-every ``refresh_seconds``; between refreshes the previous merge is reused.
-The view is then recomputed and stored per micro-batch.
+"""A priority view and a reputation view kept current while events stream in.
+
+Each micro-batch adds the summaries of its failures, the windows that they
+change, and its own partial reputation: status counts, first and last seen
+per IP.  Partial reputations merge exactly by sum, min and max.  A micro-batch
+therefore writes as much as it brings, whatever the number of IPs known so
+far; earlier partials are merged in tiers as they become many.  The views are
+put together when they are read, from the few tables that the tiers leave.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,8 @@ from authwatch.operators.detection import event_failures
 from authwatch.operators.reputation import ip_reputation
 from authwatch.operators.serving import latest_alerts, merge_views, threat_ranking
 from authwatch.sources.landed import parse_landed_events
-from authwatch.streaming.alerts import (
-    ALERT_SCHEMA,
-    affected_window_alerts,
-    append_failure_log,
-    read_window_alerts,
-)
-from authwatch.streaming.common import read_store, run_to_end, write_batch
+from authwatch.streaming.alerts import read_window_alerts, write_window_alerts
+from authwatch.streaming.common import merge_batches, read_store, run_to_end, write_batch
 
 DEFAULT = DetectionParams()
 PARTIAL_SCHEMA = (
@@ -49,68 +42,38 @@ def priority_view(reputation: DataFrame, alerts: DataFrame, as_of: int, params:
     return threat_ranking(merge_views(reputation, latest_alerts(retained), min_failed, limit), None)
 
 
-def run_priority_view(events: DataFrame, out_dir: str, checkpoint: str, as_of: int,
-                      params: DetectionParams = DEFAULT, min_failed: int = 50, limit: int | None = None,
-                      refresh_seconds: float = 60.0):
-    failure_log, rep_log = f"{out_dir}/failures", f"{out_dir}/reputation"
-    alert_log, snap_log, view_log = f"{out_dir}/alerts", f"{out_dir}/reputation_snapshots", f"{out_dir}/views"
-    last_refresh: dict[str, float] = {}
+def add_partial_reputation(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Store the reputation of a micro-batch's events; those of earlier ones are merged where many have come together."""
+    merge_batches(batch.sparkSession, root, PARTIAL_SCHEMA, batch_id, merge_partial_reputation)
+    write_batch(ip_reputation(batch), root, batch_id)
+
 
+def run_priority_view(events: DataFrame, out_dir: str, checkpoint: str, params: DetectionParams = DEFAULT):
+    """Keep what ``final_priority_view`` reads current as events stream in."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         failures = event_failures(batch, params).persist()
-        append_failure_log(failures, failure_log, batch_id)
-        write_batch(affected_window_alerts(failures, failure_log, params), alert_log, batch_id)
+        write_window_alerts(failures, f"{out_dir}/failures", f"{out_dir}/alerts", batch_id, params)
         failures.unpersist()
-        write_batch(ip_reputation(batch), rep_log, batch_id)
-        now = time.monotonic()
-        snaps = read_store(spark, snap_log, PARTIAL_SCHEMA)
-        newest = snaps.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        if newest is None or "t" not in last_refresh or now - last_refresh["t"] >= refresh_seconds:
-            # The newest snapshot plus the partials written after it: the merge
-            # reads what changed since, not the whole history.
-            partials = read_store(spark, rep_log, PARTIAL_SCHEMA)
-            if newest is not None:
-                base = snaps.where(F.col("batch") == newest)
-                partials = base.unionByName(partials.where(F.col("batch") > newest))
-            write_batch(merge_partial_reputation(partials.drop("batch")), snap_log, batch_id)
-            last_refresh["t"] = now
-            newest = batch_id
-        reputation = read_store(spark, snap_log, PARTIAL_SCHEMA).where(F.col("batch") == newest).drop("batch")
-        view = priority_view(reputation, read_window_alerts(spark, out_dir), as_of, params, min_failed, limit)
-        write_batch(view, view_log, batch_id)
+        add_partial_reputation(batch, f"{out_dir}/reputation", batch_id)
 
     return run_to_end(events.writeStream.foreachBatch(sink), checkpoint)
 
 
 def final_priority_view(spark: SparkSession, out_dir: str, as_of: int, params: DetectionParams = DEFAULT,
                         min_failed: int = 50, limit: int | None = None) -> DataFrame:
-    """The view once all input is processed, over a freshly merged reputation."""
-    reputation = merge_partial_reputation(read_store(spark, f"{out_dir}/reputation", PARTIAL_SCHEMA))
+    """The view over all input processed so far; it can be read while the stream runs."""
+    reputation = latest_view(spark, f"{out_dir}/reputation")
     return priority_view(reputation, read_window_alerts(spark, out_dir), as_of, params, min_failed, limit)
 
 
 def run_landed_reputation(lines: DataFrame, out_dir: str, checkpoint: str):
-    """Keep the reputation view current from a stream of landed JSON lines.
-
-    Each micro-batch is reduced to one row per IP and merged with the view of
-    the one before, so that no line is read twice.
-    """
+    """Keep the reputation view current from a stream of landed JSON lines, none of which is read twice."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        views = read_store(batch.sparkSession, out_dir, PARTIAL_SCHEMA).where(F.col("batch") < batch_id)
-        last = views.agg(F.max("batch")).first()[0]
-        partial = ip_reputation(parse_landed_events(batch))
-        before = views.where(F.col("batch") == (-1 if last is None else last)).drop("batch")
-        write_batch(merge_partial_reputation(partial.unionByName(before)), out_dir, batch_id)
+        add_partial_reputation(parse_landed_events(batch), out_dir, batch_id)
 
     return run_to_end(lines.writeStream.foreachBatch(sink), checkpoint)
 
 
 def latest_view(spark: SparkSession, views_dir: str) -> DataFrame:
-    """The view stored by the newest micro-batch."""
-    views = read_store(spark, views_dir)
-    newest = views.agg(F.max("batch")).first()[0]
-    return views.where(F.col("batch") == newest).drop("batch")
-
-
-__all__ = ["run_priority_view", "final_priority_view", "latest_view", "ALERT_SCHEMA"]
+    """The reputation over all micro-batches so far."""
+    return merge_partial_reputation(read_store(spark, views_dir, PARTIAL_SCHEMA))

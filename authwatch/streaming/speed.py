@@ -17,11 +17,25 @@ from pyspark.sql import functions as F
 from authwatch.config import DetectionParams
 from authwatch.functions.times import millis_between
 from authwatch.sources.deliveries import counted_failures, decode_delivery_records
-from authwatch.streaming.alerts import affected_window_alerts, append_failure_log
-from authwatch.streaming.common import read_store, run_to_end, write_batch
+from authwatch.streaming.alerts import affected_window_alerts, append_failure_log, day_of, touched_days
+from authwatch.streaming.common import merge_batches, read_store, run_to_end, write_batch
 
 DEFAULT = DetectionParams()
-SINK_SCHEMA = "source_ip string, window_start bigint, window_count bigint"
+SINK_SCHEMA = "source_ip string, window_start bigint, window_count bigint, day bigint"
+
+
+def without_known(alerts: DataFrame, alert_log: str, schema: str, batch_id: int, days: list[int]) -> DataFrame:
+    """Alerts that no earlier micro-batch has written, with the ``day`` of their window.
+
+    Only the days that the windows can start in are read.  The log is
+    partitioned by them, and its earlier batches are merged where many have
+    come together.
+    """
+    spark = alerts.sparkSession
+    merge_batches(spark, alert_log, schema, batch_id, lambda rows: rows.drop("batch"), ["day"])
+    known = read_store(spark, alert_log, schema).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+    return alerts.join(known.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_anti").withColumn(
+        "day", day_of("window_start"))
 
 
 def run_delivery_alerts(deliveries: DataFrame, out_dir: str, checkpoint: str,
@@ -29,16 +43,13 @@ def run_delivery_alerts(deliveries: DataFrame, out_dir: str, checkpoint: str,
     failure_log, alert_log, metric_log = f"{out_dir}/failures", f"{out_dir}/alerts", f"{out_dir}/metrics"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         records = decode_delivery_records(batch).persist()
         failures = counted_failures(records, params.bucket_seconds).persist()
-        append_failure_log(failures, failure_log, batch_id)
+        append_failure_log(failures, failure_log, batch_id, params)
         windows = affected_window_alerts(failures, failure_log, params).persist()
-        known = read_store(spark, alert_log, SINK_SCHEMA).where(F.col("batch") < batch_id)
-        fresh = windows.select("source_ip", "window_start", "window_count").join(
-            known.select("source_ip", "window_start"), ["source_ip", "window_start"], "left_anti"
-        )
-        write_batch(fresh, alert_log, batch_id)
+        fresh = without_known(windows.select("source_ip", "window_start", "window_count"), alert_log, SINK_SCHEMA, batch_id,
+                              touched_days(failures, params.window_span))
+        write_batch(fresh, alert_log, batch_id, ["day"])
         counted = failures.select("delivery_id", "position", F.lit(True).alias("_counted"), "ts")
         lag = F.when(F.col("_counted"), millis_between(F.col("invoked_at"), F.col("ts")).cast("double"))
         metrics = records.join(counted, ["delivery_id", "position"], "left").agg(
@@ -59,7 +70,7 @@ def run_delivery_alerts(deliveries: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_store(spark, f"{out_dir}/alerts", SINK_SCHEMA).drop("batch")
+    return read_store(spark, f"{out_dir}/alerts", SINK_SCHEMA).drop("batch", "day")
 
 
 def read_batch_metrics(spark: SparkSession, out_dir: str) -> DataFrame:

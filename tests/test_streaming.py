@@ -10,8 +10,8 @@ from authwatch.operators.reputation import ip_reputation
 from authwatch.plans.streaming_jobs import ingest_log_folder
 from authwatch.plans.serving_jobs import priority_from_alerts
 from authwatch.sources.landed import parse_landed_events
-from authwatch.streaming import alerts, counts, landing, late, serving, speed
-from authwatch.streaming.common import DroppedRows, read_store, table_stream, write_batch
+from authwatch.streaming import alerts, common, counts, landing, late, serving, speed
+from authwatch.streaming.common import DroppedRows, merge_batches, read_store, store_folders, table_stream, write_batch
 
 
 def _split_by_day(events, folder):
@@ -93,10 +93,10 @@ def test_priority_view_matches_batch(spark, sf_mid, scratch):
     _split_by_day(events, src)
     stream = table_stream(spark, src, max_files_per_trigger=4)
     as_of = 1768176000
-    serving.run_priority_view(stream, f"{scratch}/view", f"{scratch}/ck", as_of, refresh_seconds=0.0)
+    serving.run_priority_view(stream, f"{scratch}/view", f"{scratch}/ck")
     want = priority_from_alerts(events, as_of)
     _same(serving.final_priority_view(spark, f"{scratch}/view", as_of), want)
-    _same(serving.latest_view(spark, f"{scratch}/view/views"), want)
+    _same(serving.latest_view(spark, f"{scratch}/view/reputation"), ip_reputation(events))
     partials = read_store(spark, f"{scratch}/view/reputation")
     _same(serving.merge_partial_reputation(partials.drop("batch")), ip_reputation(events))
 
@@ -222,3 +222,65 @@ def test_master_range_read_prunes_days(spark, sf_small, scratch):
     assert want.count() > 0
     _same(got.drop("dt", "hour"), want)
     assert "PartitionFilters: [isnotnull(dt" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def _folders(root):
+    return [f for batch in os.listdir(root) for f in os.listdir(f"{root}/{batch}")]
+
+
+def test_merged_batches_read_like_single_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "TIER", 3)
+    root, schema = f"{scratch}/store", "ip string, n bigint, day bigint"
+    merge = lambda rows: rows.groupBy("ip", "day").agg(F.sum("n").alias("n"))
+    read, written = [], []
+    for batch_id in range(50):
+        if batch_id == 31:  # a restart, and the last micro-batch comes again
+            common._own.clear()
+            common._replaced.clear()
+            batch_id = 30
+        merge_batches(spark, root, schema, batch_id, merge, ["day"])
+        rows = spark.createDataFrame([("a", 1, 0), (f"b{batch_id % 4}", 1, 1)], schema)
+        write_batch(rows, root, batch_id, ["day"])
+        read.append(len(store_folders(spark, root)))
+        written.append(len(_folders(root)))
+    # Micro-batch 30 came twice and counts once; the loop's 31 never came.
+    totals = {r.ip: r.n for r in read_store(spark, root, schema).groupBy("ip").agg(F.sum("n").alias("n")).collect()}
+    came = [i for i in range(50) if i != 31]
+    assert totals == {"a": 49} | {f"b{k}": sum(i % 4 == k for i in came) for k in range(4)}
+    # Folders to read stay few; those replaced before the restart are all that may be left over.
+    assert max(read) <= 11 and max(written[:30]) <= 24 and max(written) <= 40
+
+
+def test_alert_streams_keep_their_results_when_batches_merge(spark, sf_mid, scratch, monkeypatch):
+    monkeypatch.setattr(common, "TIER", 2)
+    events = spark.read.parquet(f"{sf_mid}/auth_events.parquet")
+    src = f"{scratch}/days"
+    assert _split_by_day(events, src) > 8
+    serving.run_priority_view(table_stream(spark, src, 1), f"{scratch}/view", f"{scratch}/ck")
+    _same(alerts.read_window_alerts(spark, f"{scratch}/view"), det.threshold_alerts(det.event_failures(events)))
+    _same(serving.latest_view(spark, f"{scratch}/view/reputation"), ip_reputation(events))
+    for name in ("failures", "alerts", "reputation"):
+        assert len(store_folders(spark, f"{scratch}/view/{name}")) <= 6
+    logged = read_store(spark, f"{scratch}/view/failures", alerts.FAILURE_SCHEMA)
+    assert logged.agg(F.max(F.size("times"))).first()[0] <= 50
+
+
+def test_new_alerts_are_compared_with_touched_days_only(spark, scratch):
+    known = spark.createDataFrame([("a", d * 86_400, 50, d) for d in range(6)], speed.SINK_SCHEMA)
+    write_batch(known, f"{scratch}/alerts", 0, ["day"])
+    found = spark.createDataFrame([("a", 4 * 86_400, 60), ("b", 4 * 86_400, 60)], "source_ip string, window_start bigint, window_count bigint")
+    fresh = speed.without_known(found, f"{scratch}/alerts", speed.SINK_SCHEMA, 1, [4])
+    assert [(r.source_ip, r.day) for r in fresh.collect()] == [("b", 4)]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan
+
+
+def test_first_alerts_do_not_depend_on_the_stretches_of_state(spark, sf_mid, scratch):
+    found = []
+    for seconds in (300, 604_800):
+        stream = alerts.stream_first_alerts(table_stream(spark, f"{sf_mid}/auth_events.parquet"), chunk_seconds=seconds)
+        writer = stream.writeStream.format("parquet").outputMode("append").option("path", f"{scratch}/{seconds}")
+        common.run_to_end(writer, f"{scratch}/ck{seconds}")
+        found.append(spark.read.parquet(f"{scratch}/{seconds}"))
+    assert found[0].count() > 0
+    _same(*found)
