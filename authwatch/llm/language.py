@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.hashing import text_slices
-from authwatch.llm.tables import add_from_text
+from authwatch.llm.tables import add_from_text, unused_name
 from authwatch.llm.training import training_features
 
 #: The answer for texts without a letter.
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 TRAINING_DOCS = 1000
 #: Usual n-grams kept for each language.
 GRAMS = 20_000
+#: A text is in a known language if that holds this part of what it holds of its own documents' n-grams in the middle.
+FAMILIAR = 0.5
 _BITS = 18
 _PROBES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -45,10 +47,14 @@ def _text_grams(texts: list) -> list[np.ndarray]:
 
 
 class LanguageFilters:
-    """The filters of up to 64 languages per slice array, with the chance hits of each."""
+    """The filters of up to 64 languages per slice array, with the chance hits of each.
 
-    def __init__(self, grams_of: dict[str, np.ndarray]):
+    ``least`` is the share of a text's n-grams that its language holds at least.
+    """
+
+    def __init__(self, grams_of: dict[str, np.ndarray], least: dict[str, float] | None = None):
         self.languages = sorted(grams_of)
+        self.least = np.array([(least or {}).get(language, 0.0) for language in self.languages])
         self.slices = np.zeros((-(-len(self.languages) // 64) or 1, 1 << _BITS), dtype=np.uint64)
         for i, language in enumerate(self.languages):
             for at in self._positions(grams_of[language]):
@@ -77,6 +83,11 @@ class LanguageFilters:
                 scores.append(row[i] / row.sum() if known and row[i] > 0 else 0.0)
         return names, np.array(scores, dtype=float)
 
+    def familiar(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Whether some language holds as many of a text's n-grams as texts in that language have."""
+        return np.concatenate([((shares > 0) & (shares >= self.least)).any(axis=1) for shares in map(
+            self._shares, (texts[part] for part in text_slices(texts)))] or [np.zeros(0, dtype=bool)])
+
     def _shares(self, texts: Sequence[str | None]) -> np.ndarray:
         grams, starts = _gram_rows(texts)
         useful = grams != _BLANK
@@ -101,14 +112,15 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     """
     labels = docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{lang}`").alias("label"))
     grams, languages = training_features(docs, labels, TRAINING_DOCS, _text_grams, key, text)
-    usual = {}
+    usual, least = {}, {}
     for language in set(languages):
         own = [g for g, name in zip(grams, languages) if name == language]
         found, documents = np.unique(np.concatenate(own), return_counts=True)
         keep = (found != _BLANK) & (documents > min(1, len(own) - 1))
         found, documents = found[keep], documents[keep]
         usual[language] = found[np.argsort(-documents, kind="stable")[:GRAMS]]
-    return LanguageFilters(usual)
+        least[language] = FAMILIAR * float(np.median([np.isin(g, usual[language]).mean() if len(g) else 0.0 for g in own]))
+    return LanguageFilters(usual, least)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text", keep_text: bool = True,
@@ -125,3 +137,20 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
         return {language: names, score: scores}
 
     return add_from_text(docs, text, f"`{language}` string, `{score}` double", answer, keep_text)
+
+
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Keep texts in a language that was learned, and fill in a missing ``lang``.
+
+    Texts without a letter go, and so do those of which no language holds
+    enough n-grams: another language, or letters without sense.  All columns
+    stay as they are.
+    """
+    language, known = unused_name(docs, "language"), unused_name(docs, "known")
+
+    def answer(texts: list) -> dict:
+        return {language: filters.identify(texts)[0], known: filters.familiar(texts)}
+
+    found = add_from_text(docs, text, f"`{language}` string, `{known}` boolean", answer)
+    kept = found.where(F.col(known) & (F.col(language) != UNDETERMINED))
+    return kept.withColumn(lang, F.coalesce(F.col(f"`{lang}`"), F.col(language))).select(*[f"`{c}`" for c in docs.columns])

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from authwatch.llm.components import connected_components, smallest_linked
 from authwatch.llm.hashing import mix, text_slices, token_hashes
-from authwatch.llm.tables import add_from_text, discard, materialise
+from authwatch.llm.tables import add_from_text, discard, materialise, unused_name
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -386,10 +386,11 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text")
     repeated = rows.where("doc = class_id").join(first, "class").select("doc", "print", (F.col("print") == F.col("kept")).alias("once"))
     extra = materialise(rows.where("doc != class_id").select("doc", "print", F.lit(False).alias("once")).union(repeated), "extra")
 
-    printed = docs.withColumn("_print", _print(text))
-    same = lambda listed: [printed[f"`{key}`"] == listed["doc"], printed["_print"] == listed["print"]]
+    own = unused_name(docs, "print")
+    printed = docs.withColumn(own, _print(text))
+    same = lambda listed: [printed[f"`{key}`"] == listed["doc"], printed[own] == listed["print"]]
     kept = printed.join(extra, same(extra), "left_anti")
     once = extra.where("once")
     if not once.isEmpty():
-        kept = kept.union(printed.join(once, same(once), "left_semi").dropDuplicates([key, "_print"]))
+        kept = kept.union(printed.join(once, same(once), "left_semi").dropDuplicates([key, own]))
     return kept.select(*[f"`{c}`" for c in docs.columns])

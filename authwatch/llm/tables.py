@@ -48,3 +48,11 @@ def add_from_text(docs: DataFrame, text: str, added: str, make: Callable[[list],
 
     read = [f"`{n}`" for n in dict.fromkeys([*names, text])]
     return docs.select(*read).mapInPandas(each, StructType(others + fields))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` doesn't have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

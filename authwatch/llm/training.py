@@ -23,7 +23,8 @@ def training_features(docs: DataFrame, labels: DataFrame, per_label: int, featur
         "key is not null and label is not null").withColumn("hash", F.xxhash64("key"))
     # Each label's share with the lowest hashes, twice as large as needed, so that few rows are ordered.
     place = F.col("hash") / 2.0 ** 64 + 0.5
-    low = known.join(known.groupBy("label").count(), "label").where(place * F.col("count") <= 2 * per_label + 100)
+    # The counts are one row a label and are sent to all rows, so that no label's rows meet in one task.
+    low = known.join(F.broadcast(known.groupBy("label").count()), "label").where(place * F.col("count") <= 2 * per_label + 100)
     order = Window.partitionBy("label").orderBy("hash", "key")
     chosen = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from authwatch.llm import language, near_duplicates, packing, personal_data, quality_classifier
 from authwatch.llm.queries import held_out
-from authwatch.llm.tables import materialise
+from authwatch.llm.tables import materialise, unused_name
 from authwatch.session import table
 
 
@@ -23,22 +23,17 @@ def _columns(docs: DataFrame) -> list[str]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep texts in a language that the corpus has; those without a letter or a known n-gram go.
-
-    A missing ``lang`` is filled in.
-    """
-    filters = language.learn_languages(docs)
-    found = language.identify_languages(docs, filters, language="_language", score="_known")
-    kept = found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_known") > 0))
-    return kept.withColumn("lang", F.coalesce("lang", "_language")).select(*_columns(docs))
+    """Keep texts in a language that the corpus has; a missing ``lang`` is filled in."""
+    return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep texts that the quality classifier, fitted to the labelled documents, takes for good."""
     labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     model = quality_classifier.learn_quality(docs, labels)
-    scored = quality_classifier.score_quality(docs, model, score="_quality")
-    return scored.where(F.col("_quality") >= 0.5).select(*_columns(docs))
+    score = unused_name(docs, "quality")
+    scored = quality_classifier.score_quality(docs, model, score=score)
+    return scored.where(F.col(score) >= 0.5).select(*_columns(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

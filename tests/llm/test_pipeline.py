@@ -39,3 +39,12 @@ def test_run(spark, corpus, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_unknown_languages_go_and_own_columns_stay(spark, make_docs):
+    prose = [" ".join(f"{w}ing" for w in ("walk", "talk", "sing", "read", "jump", "work")[i % 6:] + ("and", "then", "home", f"x{i}")) for i in range(60)]
+    # Made up for the test: letters without sense.
+    rows = [(i, text) for i, text in enumerate(prose)] + [(100, "zqxv kwjq xxzv qqpf wvzx jjqk"), (101, "жцщ шчю эяы"), (102, "12 34"), (103, None)]
+    docs = make_docs(rows).selectExpr("*", "'own' AS language", "'own' AS known")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {r.doc_id for r in kept} == set(range(60)) and {(r.language, r.known, r.lang) for r in kept} == {("own", "own", "en")}
