@@ -169,18 +169,26 @@ def _probable(pairs: DataFrame, values: DataFrame, similarity: float, minhash: M
     return pairs.mapInPandas(compare, "a binary, b binary, matches long")
 
 
-def _chosen_texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
-    """The rows of ``chosen``, which name a document as ``doc``, with the document's whole text.
+def _mark(df: DataFrame, key: str, chosen: DataFrame, mark: str) -> DataFrame:
+    """Add a column that is true for all rows whose key is a ``doc`` of ``chosen``, and for few others.
 
-    A table of marked hashes, at most MARKS / 64 rows, keeps most other texts
-    out of the shuffle; the join drops the rest.
+    The keys' hashes are marked in a table of at most MARKS / 64 rows, which
+    every task gets, so that most other rows need no shuffle.
     """
-    place = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
-    at = {"word": F.floor(place / 64), "bit": (place % 64).cast("int")}
-    marks = chosen.select("doc").withColumns(at).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
-    source = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null").withColumns(at)
-    marked = source.join(F.broadcast(marks), "word").where("shiftright(marks, bit) & 1 = 1")
-    return marked.select("doc", "text").join(chosen, "doc")
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS))
+    bit = lambda column: (place(column) % 64).cast("int")
+    word, bits = unused_name(df, "word"), unused_name(df, "bits")
+    marks = chosen.groupBy(F.floor(place("doc") / 64).alias(word)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("doc"))).alias(bits))
+    found = df.withColumn(word, F.floor(place(F.col(f"`{key}`")) / 64)).join(F.broadcast(marks), word, "left")
+    marked = F.call_function("shiftright", F.col(bits), bit(F.col(f"`{key}`"))).bitwiseAND(F.lit(1).cast("long")) == 1
+    return found.withColumn(mark, F.coalesce(marked, F.lit(False))).drop(word, bits)
+
+
+def _chosen_texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen``, which name a document as ``doc``, with the document's whole text."""
+    source = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null")
+    return _mark(source, "doc", chosen, "marked").where("marked").select("doc", "text").join(chosen, "doc")
 
 
 def _own_ngrams(batch: pd.DataFrame) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -374,9 +382,8 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Drop near-duplicates but for one row with the smallest key of each class; rows without a key or words stay.
 
     A key may be repeated: each of its rows is judged by its own text, and of
-    equal rows one stays.  The rows to drop are written first: Spark then
-    knows their size before it plans the join, and needn't shuffle all texts
-    for a short list.
+    equal rows one stays.  Only documents that may have rows to drop are
+    shuffled with their texts.
     """
     rows = _classified(docs, key, text).where("doc is not null and class is not null").groupBy("doc", "print", "class", "class_id").agg(
         F.count("*").alias("n"))
@@ -389,7 +396,9 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text")
     own = unused_name(docs, "print")
     printed = docs.withColumn(own, _print(text))
     same = lambda listed: [printed[f"`{key}`"] == listed["doc"], printed[own] == listed["print"]]
-    kept = printed.join(extra, same(extra), "left_anti")
+    mark = unused_name(docs, "marked")
+    marked = _mark(printed, key, extra, mark)
+    kept = marked.where(~F.col(mark)).union(marked.where(mark).join(extra, same(extra), "left_anti")).drop(mark)
     once = extra.where("once")
     if not once.isEmpty():
         kept = kept.union(printed.join(once, same(once), "left_semi").dropDuplicates([key, own]))
