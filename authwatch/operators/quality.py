@@ -22,14 +22,16 @@ def landed_schema_check(lines: DataFrame) -> DataFrame:
     obj = json_object(F.col("value"))
     fields = (
         lines.where(non_blank())
-        .select(obj.cast("map<string,variant>").alias("_m"))
+        .select("value", obj.cast("map<string,variant>").alias("_m"))
         .where(F.col("_m").isNotNull())
-        .select(F.explode("_m").alias("field", "_v"))
-        .select("field", F.schema_of_variant("_v").alias("_k"))
+        .select("value", F.explode("_m").alias("field", "_v"))
+        .select("field", "value", F.schema_of_variant("_v").alias("_k"))
     )
     k = F.col("_k")
-    # Integers too large for 64 bits parse as DECIMAL(p,0) with p >= 20.
-    integer = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(([2-9]\d|\d{3,}),0\)$")
+    # Numbers too large for 64 bits parse as DECIMAL(p,0) with p >= 20, whether written with a point or not.
+    text = F.from_json("value", "map<string,string>")[F.col("field")]
+    large = k.rlike(r"^DECIMAL\(([2-9]\d|\d{3,}),0\)$")
+    integer = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | F.when(large, text.rlike(r"^-?\d+$")).otherwise(False)
     number = k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
     kinds = fields.groupBy("field").agg(
         F.count_if(k != "VOID").alias("_n"),

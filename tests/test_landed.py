@@ -131,3 +131,9 @@ def test_range_read_is_the_same_in_every_time_zone(spark, sf_small, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(counts) == 1 and counts != {0}
+
+
+def test_large_numbers_with_a_point_are_doubles(spark):
+    lines = spark.createDataFrame([('{"a": 12345678901234567890.0, "b": 12345678901234567890, "c": -1}',)], "value string")
+    kinds = {r.field: r.inferred_type for r in quality.landed_schema_check(lines).where("field in ('a', 'b', 'c')").collect()}
+    assert kinds == {"a": "double", "b": "bigint", "c": "bigint"}
