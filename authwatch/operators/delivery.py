@@ -248,3 +248,26 @@ def redelivery_inflation(records: DataFrame, params: DetectionParams = DEFAULT)
     return alerts.join(once, ["source_ip", "bucket"]).select(
         "source_ip", (F.col("bucket") - params.window_span).alias("window_start"), F.col("window_sum").alias("window_count"),
         "unique_count", (F.col("unique_count") < params.threshold).alias("false_alert"))
+
+
+def detection_delays(failures: DataFrame, params: DetectionParams = DEFAULT) -> DataFrame:
+    """Each handler alert with the failure that tripped it and the milliseconds until its delivery came.
+
+    Of the failures seen by then in the window's last bucket, the tripping one
+    is that which brought the window to the threshold.  It is found by adding
+    up failures per instant, so a bucket costs at most one row per instant.
+    """
+    keys, order = ["delivery_id", "invoked_at"], ["invoked_at", "delivery_id"]
+    alerts = first_alerts(probe_window_sums(failures, keys, order, params), keys, order, params).select(
+        "source_ip", "window_start", (F.col("window_start") + params.window_span).alias("bucket"), "window_count",
+        F.col("delivery_id").alias("_by"), F.col("invoked_at").alias("detected_at"))
+    seen = failures.select("source_ip", "bucket", "ts", *order).join(alerts, ["source_ip", "bucket"]).where(
+        F.struct("invoked_at", "delivery_id") <= F.struct(F.col("detected_at").alias("invoked_at"), F.col("_by").alias("delivery_id")))
+    instants = seen.groupBy("source_ip", "window_start", "window_count", "_by", "detected_at", "ts").agg(F.count("*").alias("_n"))
+    bucket = Window.partitionBy("source_ip", "window_start")
+    kth = F.greatest(F.lit(1), params.threshold - F.col("window_count") + F.sum("_n").over(bucket))
+    reached = instants.select("*", kth.alias("_k"), F.sum("_n").over(bucket.orderBy("ts")).alias("_upto")).where("_upto >= _k")
+    return reached.groupBy("source_ip", "window_start", F.col("_by").alias("delivery_id"), "detected_at").agg(
+        F.min("ts").alias("tripped_at")).select(
+        "source_ip", "window_start", "delivery_id", "tripped_at", "detected_at",
+        millis_between(F.col("detected_at"), F.col("tripped_at")).cast("double").alias("delay_ms"))

@@ -52,9 +52,12 @@ def reached_chunks(bucket: Column, params: DetectionParams, chunk_seconds: int)
     return F.when(reach > home, F.array(home, reach)).otherwise(F.array(home))
 
 
-def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_seconds: int = 86_400) -> DataFrame:
+def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_seconds: int = 86_400,
+                    key: str = "source_ip") -> DataFrame:
     """For each occupied bucket, the IP's failures over the N buckets ending there.
 
+    With another ``key``, such as the account, its failures are summed instead.
+
     A range frame over the bucket start handles sparse buckets: empty buckets
     inside the frame simply add nothing.  The frame runs per (IP, chunk of
     ``chunk_seconds``) rather than per IP, so no task holds more than one
@@ -64,7 +67,7 @@ def trailing_counts(counts: DataFrame, params: DetectionParams = DEFAULT, chunk_
     """
     chunks = reached_chunks(F.col("bucket"), params, chunk_seconds)
     copies = counts.select("*", chunks[0].alias("_home"), F.explode(chunks).alias("_chunk"))
-    frame = Window.partitionBy("source_ip", "_chunk").orderBy("bucket").rangeBetween(-params.window_span, 0)
+    frame = Window.partitionBy(key, "_chunk").orderBy("bucket").rangeBetween(-params.window_span, 0)
     summed = copies.withColumn("window_sum", F.sum("count").over(frame))
     return summed.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
 

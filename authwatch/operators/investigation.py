@@ -82,3 +82,25 @@ def attack_incidents(events: DataFrame, params: DetectionParams = DEFAULT) -> Da
         F.count_if(F.col("status") == "failed").alias("failures"),
         F.count_distinct(F.when(F.col("status") == "failed", F.col("user"))).alias("users_tried"),
         F.count_if(F.col("status") == "accepted").alias("logins"))
+
+
+def distributed_attack_alerts(events: DataFrame, params: DetectionParams = DEFAULT, min_ips: int = 20) -> DataFrame:
+    """Accounts and windows on which ``min_ips`` source IPs or more fail, none of which ever alerts by itself.
+
+    Failures are reduced to one row per account, IP and bucket before
+    anything is joined.  A window can't have more IPs than failures, so only
+    those with enough failures are looked at, and a much-tried account is
+    spread over its windows.
+    """
+    alerting = window_alert_keys(event_failures(events, params), params).select("source_ip").distinct()
+    tried = _failures_with_user(events, params).where("user is not null").groupBy("user", "source_ip", "bucket").agg(
+        F.count("*").alias("count"))
+    quiet = tried.join(alerting, "source_ip", "left_anti")
+    counts = quiet.groupBy("user", "bucket").agg(F.sum("count").alias("count"))
+    windows = trailing_counts(counts, params, key="user").where(F.col("window_sum") >= min_ips).select(
+        "user", F.col("bucket").alias("end"), F.col("window_sum").alias("failures"))
+    ends = F.sequence(F.col("bucket"), F.col("bucket") + params.window_span, F.lit(params.bucket_seconds).cast("bigint"))
+    ips = quiet.select("user", "source_ip", F.explode(ends).alias("end")).join(windows, ["user", "end"]).groupBy(
+        "user", "end", "failures").agg(F.count_distinct("source_ip").alias("source_ips"))
+    return ips.where(F.col("source_ips") >= min_ips).select(
+        "user", (F.col("end") - params.window_span).alias("window_start"), "source_ips", "failures")

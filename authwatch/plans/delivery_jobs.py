@@ -221,3 +221,20 @@ SELECT a.source_ip, a.bucket - 270 AS window_start, sum(b.n)::BIGINT AS window_c
 FROM c a JOIN c b ON a.source_ip = b.source_ip AND b.bucket BETWEEN a.bucket - 270 AND a.bucket
 GROUP BY a.source_ip, a.bucket HAVING sum(b.n) >= 50
 """
+
+
+def detection_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after the tripping failure each alert was raised."""
+    return dlv.detection_delays(_failures(spark, tables_dir))
+
+
+DETECTION_DELAYS_SQL = "WITH alerts AS (" + DELIVERY_ALERTS_SQL + "), " + _HANDLER_FAILURES_SQL[5:] + """,
+seen AS (
+  SELECT a.*, d.invoked_at AS detected_at, fb.us, row_number() OVER w AS n, count(*) OVER (PARTITION BY a.source_ip, a.window_start) AS l
+  FROM alerts a JOIN dl d USING (delivery_id) JOIN fb ON fb.source_ip = a.source_ip AND fb.bucket = a.window_start + 270
+    AND (fb.invoked_at < d.invoked_at OR (fb.invoked_at = d.invoked_at AND fb.delivery_id <= d.delivery_id))
+  WINDOW w AS (PARTITION BY a.source_ip, a.window_start ORDER BY fb.us))
+SELECT source_ip, window_start, delivery_id, make_timestamptz(us) AS tripped_at, detected_at,
+  (epoch_us(detected_at) - us) / 1000 AS delay_ms
+FROM seen WHERE n = greatest(1, 50 - window_count + l)
+"""

@@ -60,3 +60,17 @@ SELECT i.source_ip, started, ended, alerts, peak_window_count, count(*) FILTER (
 FROM i JOIN timed t ON i.source_ip = t.source_ip AND epoch_us(ts) >= started * 1000000 AND epoch_us(ts) < ended * 1000000
 GROUP BY ALL
 """
+
+
+def distributed_attack_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts tried from many source IPs at once, each too quiet to alert by itself."""
+    return investigation.distributed_attack_alerts(table(spark, tables_dir, "auth_events"))
+
+
+DISTRIBUTED_ATTACK_ALERTS_SQL = "WITH " + _TIMED_SQL + ", a AS (" + THRESHOLD_ALERTS_SQL + """),
+q AS (SELECT * FROM f WHERE "user" IS NOT NULL AND source_ip NOT IN (SELECT source_ip FROM a)),
+e AS (SELECT DISTINCT "user", bucket FROM q)
+SELECT e."user", e.bucket - 270 AS window_start, count(DISTINCT q.source_ip) AS source_ips, count(*) AS failures
+FROM e JOIN q ON e."user" = q."user" AND q.bucket BETWEEN e.bucket - 270 AND e.bucket
+GROUP BY e."user", e.bucket HAVING count(DISTINCT q.source_ip) >= 20
+"""
