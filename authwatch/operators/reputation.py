@@ -98,27 +98,37 @@ class UnknownStatusError(ValueError):
     """An event's status is none of the known ones."""
 
 
-def apply_status_policy(events: DataFrame, policy: str = "keep") -> tuple[DataFrame, int]:
-    """Handle events whose status is not one of the four known words.
+def apply_status_policy(events: DataFrame, policy: str = "keep") -> DataFrame:
+    """The events to count, by what is done with statuses other than the four known words.
 
-    Returns the events to count and the number left out.  ``keep`` passes
-    every row and ``skip`` leaves out unknown ones.  ``fail`` raises
-    ``UnknownStatusError`` with an unknown value before anything is computed
-    from the events, whatever columns the job goes on to use.
+    ``keep`` passes every row and ``skip`` leaves out unknown ones.  ``fail``
+    raises ``UnknownStatusError`` with an unknown value before anything is
+    computed from the events, whatever columns the job goes on to use.
     """
     known = F.col("status").isin(*KNOWN_STATUSES) & F.col("status").isNotNull()
     if policy == "keep":
-        return events, 0
+        return events
     if policy == "skip":
-        return events.where(known), events.where(~known | F.col("status").isNull()).count()
+        return events.where(known)
     if policy == "fail":
         unknown = events.where(~known | F.col("status").isNull()).select("status").first()
         if unknown is not None:
             raise UnknownStatusError(f"unknown status: {unknown.status!r}")
-        return events, 0
+        return events
     raise ValueError(f"unknown policy {policy!r}")
 
 
+def reputation_changes(before: DataFrame, after: DataFrame, min_failed: int = 50) -> DataFrame:
+    """Each IP of the later view with its counts in the earlier one, and whether it or its bad reputation is new."""
+    earlier = before.select(F.col("source_ip").alias("_ip"), F.col("failed").alias("_failed"), F.col("total").alias("_total"))
+    both = after.join(earlier, F.col("source_ip").eqNullSafe(F.col("_ip")), "left")
+    failed_before, total_before = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("_failed", "_total"))
+    return both.select(
+        "source_ip", failed_before.alias("failed_before"), "failed", total_before.alias("total_before"), "total",
+        F.col("_total").isNull().alias("new_ip"),
+        ((F.col("failed") >= min_failed) & (failed_before < min_failed)).alias("new_offender"))
+
+
 def ip_status_counts(validated: DataFrame) -> DataFrame:
     """Counts-only reputation over validated records.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from authwatch.operators import reputation as rep
 from authwatch.operators import telemetry as tel
 from authwatch.plans import telemetry_jobs
-from authwatch.plans.landed_jobs import VALIDATE_LANDED_EVENTS_SQL, landed_view
+from authwatch.plans.landed_jobs import READ_LANDED_EVENTS_SQL, VALIDATE_LANDED_EVENTS_SQL, landed_view
 from authwatch.session import new_run_dir, table
 from authwatch.sources.landed import compact_landed_lines, parse_landed_events, read_landed_lines
 from authwatch.sources.sinks import register_view, write_parquet_view, write_ranked_csv, write_single_csv
@@ -33,22 +33,38 @@ class BatchLayerResult:
 
 
 def publish_reputation(spark: SparkSession, view: DataFrame, out_dir: str, table_name: str | None = None,
-                       csv_dir: str | None = None, top_n: int = 10) -> BatchLayerResult:
+                       csv_dir: str | None = None, top_n: int = 10, external: bool = False) -> BatchLayerResult:
+    """Write the view, offer it to SQL and as CSV if asked to, and report on what was written."""
     write_parquet_view(view, out_dir)
     published = spark.read.parquet(out_dir)
     if csv_dir:
         write_ranked_csv(published, csv_dir, rep.offender_order())
     if table_name:
-        register_view(spark, table_name, out_dir)
+        register_view(spark, table_name, out_dir, external)
     totals = published.agg(F.count(F.lit(1)).alias("distinct_ips"), F.sum("total").alias("records"))
     status_totals = published.agg(*[F.sum(s).alias(s) for s in ["failed", "accepted", "invalid_user", "other"]])
     return BatchLayerResult(published, totals, status_totals, rep.top_offenders(published, top_n))
 
 
-def run_batch_layer(spark: SparkSession, landed_path: str, out_dir: str, **options) -> BatchLayerResult:
+def run_batch_layer(spark: SparkSession, landed_path: str, out_dir: str, policy: str = "keep", **options) -> BatchLayerResult:
     """The batch layer over landed NDJSON files under ``landed_path``."""
-    view = rep.ip_reputation(parse_landed_events(read_landed_lines(spark, landed_path)))
-    return publish_reputation(spark, view, out_dir, **options)
+    events = rep.apply_status_policy(parse_landed_events(read_landed_lines(spark, landed_path)), policy)
+    return publish_reputation(spark, rep.ip_reputation(events), out_dir, **options)
+
+
+def republish_reputation(spark: SparkSession, tables_dir: str, landed_before: str = "raw/2026/01/05",
+                         table_name: str = "ip_reputation") -> DataFrame:
+    """Publish the view of what had landed before a path, then of everything, and report what changed per IP.
+
+    Each run writes to its own folder, and one SQL table serves the latest.
+    """
+    lines = table(spark, tables_dir, "landed_lines")
+    served = []
+    for landed in (lines.where(F.col("landed_path") < landed_before), lines):
+        publish_reputation(spark, rep.ip_reputation(parse_landed_events(landed)), f"{new_run_dir(spark, 'reputation')}/view",
+                           table_name=table_name, external=True)
+        served.append(spark.table(table_name))
+    return rep.reputation_changes(*served)
 
 
 def batch_reputation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,17 +82,22 @@ def compact_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_policy_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reputation job run under each policy for unknown statuses: what it published and what it left out."""
+    """The reputation job run under each policy for unknown statuses: what it published and what it left out.
+
+    What was left out is the difference between the table's row count, which
+    its files state, and the records published, so no second scan counts it.
+    """
     events = table(spark, tables_dir, "auth_events")
     rows = []
     for policy in ("keep", "skip", "fail"):
         try:
-            accepted, skipped = rep.apply_status_policy(events, policy)
+            accepted = rep.apply_status_policy(events, policy)
         except rep.UnknownStatusError:
             rows.append((policy, False, None, None))
             continue
         view = publish_reputation(spark, rep.ip_reputation(accepted), f"{new_run_dir(spark, 'policy-' + policy)}/view").view
-        rows.append((policy, True, view.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0], skipped))
+        records = view.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        rows.append((policy, True, records, events.count() - records))
     return spark.createDataFrame(rows, "policy string, published boolean, records bigint, skipped bigint")
 
 
@@ -111,3 +132,13 @@ SELECT replace(day, '/', '-') AS dt, try_cast(hh AS INTEGER) AS hour, count(DIST
   count(*) FILTER (WHERE outcome = 'missing_field') AS missing_field
 FROM h GROUP BY 1, 2
 """
+
+# DuckDB statement of the changes between two published views, used as a test.
+REPUBLISH_REPUTATION_SQL = "WITH e AS (" + READ_LANDED_EVENTS_SQL + """),
+c AS (
+  SELECT source_ip, count(*) FILTER (WHERE status = 'failed' AND landed_path < 'raw/2026/01/05') AS failed_before,
+    count(*) FILTER (WHERE status = 'failed') AS failed,
+    count(*) FILTER (WHERE landed_path < 'raw/2026/01/05') AS total_before, count(*) AS total
+  FROM e GROUP BY source_ip)
+SELECT *, total_before = 0 AS new_ip, failed >= 50 AND failed_before < 50 AS new_offender FROM c
+"""

@@ -28,9 +28,21 @@ def write_single_csv(df: DataFrame, path: str, order: list) -> None:
 
 def register_view(spark: SparkSession, name: str, path: str, external: bool = False) -> DataFrame:
     """Expose a Parquet view to SQL: a session view, or with ``external`` a
-    catalog table over the files (``CREATE TABLE ... USING parquet LOCATION``)."""
+    catalog table over the files.
+
+    An external table of that name is moved to ``path``; its earlier files
+    stay.  Any other table or view of that name is left alone, with an error.
+    """
     if external:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        location = files.makeQualified(folder).toString().replace("\\", "\\\\").replace("'", "\\'")
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        elif spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            raise ValueError(f"{name} exists and is no external table")
         return spark.table(name)
     df = spark.read.parquet(path)
     df.createOrReplaceTempView(name)

@@ -1,6 +1,7 @@
 """Landed JSON lines: typed reading, validation and the schema check."""
 
 from authwatch.operators import quality, reputation
+from authwatch.plans import publish_jobs
 from authwatch.sources import landed
 
 # Made-up landed lines covering good, mistyped, partial and broken records.
@@ -87,13 +88,16 @@ def test_status_policies(spark, sf_small):
 
     events = spark.read.parquet(f"{sf_small}/auth_events.parquet")
     known = ["failed", "accepted", "invalid_user", "other"]
-    assert reputation.apply_status_policy(events, "keep")[1] == 0
-    kept, skipped = reputation.apply_status_policy(events, "skip")
+    assert reputation.apply_status_policy(events, "keep").count() == events.count()
+    kept = reputation.apply_status_policy(events, "skip")
+    unknown = events.where(~events.status.isin(*known) | events.status.isNull()).count()
     assert kept.where(~kept.status.isin(*known)).count() == 0
-    assert skipped > 0 and kept.count() + skipped == events.count()
+    assert unknown > 0 and kept.count() + unknown == events.count()
+    runs = {r.policy: r[1:] for r in publish_jobs.status_policy_runs(spark, sf_small).collect()}
+    assert runs == {"keep": (True, events.count(), 0), "skip": (True, kept.count(), unknown), "fail": (False, None, None)}
     with pytest.raises(reputation.UnknownStatusError, match="unknown status"):
         reputation.apply_status_policy(events, "fail")
-    assert reputation.apply_status_policy(kept, "fail")[1] == 0
+    assert reputation.apply_status_policy(kept, "fail").count() == kept.count()
 
 
 # Made up for the test: lines that a lenient JSON parser takes for an event.
