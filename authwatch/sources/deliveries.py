@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions.codec import event_fields, json_object, strict_base64_bytes, utf8_text
+from authwatch.functions.codec import event_record, strict_base64_bytes, utf8_text
 from authwatch.functions.plan import evaluate_once
 from authwatch.functions.times import handler_time
 
@@ -33,9 +33,8 @@ def decode_delivery_records(deliveries: DataFrame) -> DataFrame:
             k["approximate_arrival_timestamp"].alias("arrival")]
     staged = exploded.select(*keep, strict_base64_bytes(k["data"]).alias("_raw"))
     staged = staged.select(*_CARRIED, utf8_text(F.col("_raw")).alias("_text"))
-    staged = staged.select(*_CARRIED, json_object(F.col("_text")).alias("_obj"))
-    obj = F.col("_obj")
-    return evaluate_once(staged, _CARRIED, [obj.isNotNull().alias("decoded"), *event_fields(obj)])
+    events = evaluate_once(staged, _CARRIED, [event_record("_text").alias("_event")])
+    return events.select(*_CARRIED, F.col("_event").isNotNull().alias("decoded"), "_event.*")
 
 
 def counted_failures(records: DataFrame, bucket_seconds: int = 30) -> DataFrame:

@@ -141,3 +141,22 @@ def test_large_numbers_with_a_point_are_doubles(spark):
     lines = spark.createDataFrame([('{"a": 12345678901234567890.0, "b": 12345678901234567890, "c": -1}',)], "value string")
     kinds = {r.field: r.inferred_type for r in quality.landed_schema_check(lines).where("field in ('a', 'b', 'c')").collect()}
     assert kinds == {"a": "double", "b": "bigint", "c": "bigint"}
+
+
+def test_plain_event_lines_read_like_any_other_json(spark):
+    from pyspark.sql import functions as F
+
+    from authwatch.functions import codec
+
+    # Made up for the test: lines on both sides of the pattern for plain events.
+    plain = [_EVENT, _EVENT + "\r", '{ "port" : -0 , "user" : null }', '{"user":"a","user":"b","other":"é"}', '{"user":"a","user":null}',
+             '{"port":null,"port":999999999999999999}', '{"":"", "host":"{},:[]"}', '{"Port":"x","ports":"y"}']
+    others = ['{}', '{"port":"22"}', '{"port":1.0}', '{"port":9999999999999999999}', '{"port":01}', '{"user":5}', '{"user":"a\\u0062"}', '{"user":"a",}',
+              "{'user':'a'}", '{"user":"a"}}', '{"user":"a"},{"user":"b"}', '{"user":"a"}\n', '{"user":"a\tb"}', '{"user":"a"', '{"user":true}',
+              "{" + ",".join(f'"k{i}":"v"' for i in range(5000)) + ',"user":"a"}', "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(plain + others)], "i int, v string")
+    fields = lambda record: [record[name] for name, _ in codec.EVENT_FIELDS]
+    fast = rows.select("i", F.col("v").rlike(codec.PLAIN_EVENT).alias("plain"), codec.event_record("v").alias("e"))
+    slow = rows.select("i", codec.json_object("v").alias("o")).select("i", F.col("o").isNotNull(), *codec.event_fields(F.col("o")))
+    assert [bool(r.plain) for r in fast.orderBy("i").collect()] == [True] * len(plain) + [False] * len(others)
+    assert fast.select("i", F.col("e").isNotNull(), *fields(F.col("e"))).orderBy("i").collect() == slow.orderBy("i").collect()
