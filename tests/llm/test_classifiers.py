@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from authwatch.llm import language, quality_classifier, toxicity
+from authwatch.llm import language, quality_classifier, toxicity, training
 from authwatch.llm.hashing import text_slices, token_hashes
 
 _SYLLABLES = {"en": ["the", "ing", "er", "th", "ou"], "de": ["sch", "ung", "ver", "ä", "ich"], "fr": ["eau", "que", "é", "oi", "tion"]}
@@ -66,6 +66,22 @@ def test_toxicity(labelled):
     assert np.allclose(model.score(texts), [model.score([t])[0] for t in texts], atol=1e-5)
 
 
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """Words that only a few documents have are learned, however many others there are."""
+    # Neutral stand-ins for texts and insults, made up for the test.
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id", "concat('plain words number ', id % 7, if(id >= 8992, ' oaf dunce', '')) AS text", "'en' AS lang", "int(id >= 8992) AS label")
+    monkeypatch.setattr(training, "PART_DOCS", 1000)
+    rows = training.labelled_features(docs, docs, lambda texts: [np.unique(token_hashes([t]).hashes >> np.uint64(32)) for t in texts])
+    oaf = int(token_hashes(["oaf"]).hashes[0] >> np.uint64(32))
+    plain = int(token_hashes(["plain"]).hashes[0] >> np.uint64(32))
+    counts = training.document_counts(rows.select("label", "features"), training.decode)
+    assert {tuple(r) for r in counts.where(f"feature in ({oaf}, {plain})").collect()} == {("1", oaf, 8), ("0", plain, 8992), ("1", plain, 8)}
+    _, sizes = training.averaged_changes(rows, lambda texts, labels: (np.array([0]), np.array([[len(texts)]])), 1)
+    assert sizes[0, 0] == 1000
+    assert language.learn_languages(docs).identify(["dunce"])[0] == ["en"]
+
+
 def test_odd_rows_and_missing_labels(spark, make_docs, odd_texts):
     docs, empty = make_docs(odd_texts), make_docs([])
     none = spark.createDataFrame([(1, None)], "doc_id long, label int")
