@@ -1,15 +1,16 @@
-"""Byte-level BPE and packing against the tokenizer libraries and exhaustive search."""
+"""Byte-level BPE, packing and scored token links against the tokenizer libraries and exhaustive search."""
 
 import itertools
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from authwatch.llm import byte_bpe, packing
+from authwatch.llm import byte_bpe, packing, token_alignment
 
 
 def _ranks(tokenizer_dir):
@@ -103,3 +104,21 @@ def test_documents_are_packed_whole(make_docs, odd_texts, tokenizer_dir):
     for _, group in pieces.sort_values("offset").groupby("sequence_id"):
         assert group.offset.tolist() == [0] + group.length.cumsum().tolist()[:-1] and group.length.sum() <= 4096
     assert set(pieces.doc_id.dropna()) == {1, 2, 3, 4, 5, 6, 7, 8} and pieces.doc_id.isna().any()
+
+
+def test_long_texts_hold_each_pair_of_linked_ids_once(make_docs, odd_texts, tokenizer_dir):
+    files = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(make_docs(odd_texts), *files).cache()
+    rows = aligned.collect()
+    links = [Counter(dict(zip(zip(r.pair_a, r.pair_b), r.pair_n))) for r in rows]
+    for row, own in zip(rows, links):
+        assert len(own) == len(row.pair_a) and own.total() == row.n_links
+        # A group ends where tokens of both end, so its last ids are the linked ones.
+        assert own == Counter(tuple(int(side.split(",")[-1]) for side in g.split("|")) for g in row.groups.split(";") if g)
+    long = next(r for r in rows if r.doc_id == 5)
+    assert long.n_links >= 40_000 and len(long.pair_a) < 20
+    total = sum(links, Counter())
+    counts = token_alignment.pair_counts(aligned)
+    assert {(r.pair_a, r.pair_b): r.n for r in counts.collect()} == total
+    scored = token_alignment.score_links(aligned, counts).collect()
+    assert [r.count_sum for r in scored] == [sum(total[pair] * n for pair, n in own.items()) for own in links]
