@@ -8,8 +8,8 @@ Two sinks are offered:
   late failure rechecks every window that contains it.  Readers take each
   window's newest version, which equals the batch rule over all input.
 * ``run_first_alerts`` emits each (IP, window) once, when first crossed, from
-  state kept by ``applyInPandasWithState`` for each IP and stretch of time:
-  bucket counts and the windows already alerted.  Rows are appended to a file
+  state kept by ``applyInPandasWithState`` for groups of IPs and stretches of
+  time: each IP's bucket counts and the windows already alerted.  Rows are appended to a file
   sink and never revised.
 """
 
@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -119,74 +121,100 @@ def read_window_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- insert-once alerts from state ---------------------------------------------------------
 
 FIRST_ALERT_OUTPUT = "source_ip string, window_start long, window_count long, first_us long"
-FIRST_ALERT_STATE = "buckets array<long>, counts array<long>, firsts array<long>, alerted array<long>"
+#: Each IP once with its number of buckets, then all their buckets in that order; ``alerted`` marks the windows ending there.
+FIRST_ALERT_STATE = "ips array<string>, sizes array<long>, buckets array<long>, counts array<long>, firsts array<long>, alerted array<boolean>"
+#: IPs are dealt to so many states for each stretch of time.
+IP_GROUPS = 128
+#: Failures that a task counts together before it passes the counts on.
+COMBINED_ROWS = 250_000
 
 
 def _first_alert_fn(params: DetectionParams, lateness_seconds: int | None, chunk_seconds: int):
     span, step, threshold = params.window_span, params.bucket_seconds, params.threshold
 
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ip, stretch = key
         if state.hasTimedOut:
             state.remove()
             return
+        columns = [[chunk[c].to_numpy() for c in ("source_ip", "bucket", "n", "us")] + [np.zeros(len(chunk), bool)] for chunk in chunks]
         if state.exists:
-            buckets, counts, firsts, alerted = state.get
-            table = {b: [c, f] for b, c, f in zip(buckets, counts, firsts)}
-            done = set(alerted)
-        else:
-            table, done = {}, set()
-        touched = set()
-        for chunk in chunks:
-            for b, n, first in zip(chunk["bucket"].tolist(), chunk["n"].tolist(), chunk["us"].tolist()):
-                entry = table.setdefault(b, [0, first])
-                entry[0] += n
-                entry[1] = min(entry[1], first)
-                touched.add(b)
-        out = []
-        ends = sorted({e for b in touched for e in range(b, b + span + 1, step) if e in table})
-        for end in ends:
-            start = end - span
-            if start in done or end // chunk_seconds != stretch:
-                continue
-            total = sum(table[b][0] for b in range(start, end + 1, step) if b in table)
-            if total >= threshold:
-                done.add(start)
-                out.append((ip, start, total, table[end][1]))
+            names, sizes, *known = state.get
+            columns.append([np.repeat(np.array(names, dtype=object), sizes), *map(np.array, known)])
+        ips, names = pd.factorize(np.concatenate([c[0] for c in columns]))
+        ips, buckets, counts, firsts, alerted = _merged(ips, *(np.concatenate(c) for c in list(zip(*columns))[1:]))
+        sums = _trailing_sums(ips, buckets, counts, span)
+        crossed = (sums >= threshold) & ~alerted & (buckets // chunk_seconds == key[1])
+        out = pd.DataFrame({"source_ip": names[ips[crossed]], "window_start": buckets[crossed] - span,
+                            "window_count": sums[crossed], "first_us": firsts[crossed]}) if crossed.any() else None
+        kept = [ips, buckets, counts, firsts, alerted | crossed]
         watermark_ms = state.getCurrentWatermarkMs() if lateness_seconds is not None else 0
         if watermark_ms > 0:
             horizon = watermark_ms // 1000 - lateness_seconds - span - step
-            table = {b: v for b, v in table.items() if b >= horizon}
-            done = {s for s in done if s >= horizon - span}
-            newest = max(table) if table else horizon
+            kept = [column[buckets >= horizon] for column in kept]
+            newest = int(kept[1].max()) if len(kept[1]) else horizon
             expiry_ms = (newest + span + step + lateness_seconds) * 1000
             state.setTimeoutTimestamp(max(expiry_ms, watermark_ms + 1))
-        keys = sorted(table)
-        state.update((keys, [table[b][0] for b in keys], [table[b][1] for b in keys], sorted(done)))
-        if out:
-            yield pd.DataFrame(out, columns=["source_ip", "window_start", "window_count", "first_us"])
+        present, sizes = np.unique(kept[0], return_counts=True)
+        state.update((names[present].tolist(), sizes.tolist(), *(column.tolist() for column in kept[1:])))
+        if out is not None:
+            yield out
 
     return update
 
 
-def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for chunk in chunks:
-        yield chunk.groupby(["source_ip", "bucket"], as_index=False).agg(n=("us", "size"), us=("us", "min"), ts=("ts", "max"))
+def _merged(ips, buckets, counts, firsts, alerted) -> list[np.ndarray]:
+    """One entry for each IP and bucket, in that order."""
+    order = np.lexsort((buckets, ips))
+    ips, buckets = ips[order], buckets[order]
+    starts = np.flatnonzero(np.r_[True, (ips[1:] != ips[:-1]) | (buckets[1:] != buckets[:-1])])
+    return [ips[starts], buckets[starts], np.add.reduceat(counts[order], starts), np.minimum.reduceat(firsts[order], starts),
+            np.logical_or.reduceat(alerted[order], starts)]
+
+
+def _trailing_sums(ips, buckets, counts, span: int) -> np.ndarray:
+    """For each entry, the IP's failures in the window ending there."""
+    since = buckets - buckets.min()
+    # IPs lie further apart than a window is long, so that no window reaches the IP before.
+    place = ips * (since.max() + span + 1) + since
+    until = np.r_[0, counts.cumsum()]
+    return until[1:] - until[np.searchsorted(place, place - span)]
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Failures counted per IP and bucket, with their earliest and latest time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= COMBINED_ROWS:
+            yield from _bucket_totals(held)
+            held, rows = [], 0
+    if held:
+        yield from _bucket_totals(held)
+
+
+def _bucket_totals(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    totals = pa.Table.from_batches(batches).group_by(["source_ip", "bucket"]).aggregate(
+        [("us", "count"), ("us", "min"), ("ts", "max")])
+    return totals.select(["source_ip", "bucket", "us_count", "us_min", "ts_max"]).rename_columns(
+        ["source_ip", "bucket", "n", "us", "ts"]).to_batches()
 
 
 def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
-                        allowed_lateness_seconds: int | None = None, chunk_seconds: int = 604_800) -> DataFrame:
+                        allowed_lateness_seconds: int | None = None, chunk_seconds: int = DAY) -> DataFrame:
     """Append-only alerts: one row per (IP, window_start) when first crossed.
 
     ``window_count`` is the window's sum at detection.  With a lateness
     bound, a watermark drops older rows and state older than N*B plus the
     bound expires; without one nothing is dropped and state is kept.
 
-    State is kept for each IP and each ``chunk_seconds`` of event time, so an
-    update reads and writes only the stretch that its failures fall in,
-    however long the IP's history is, and a busy IP's stretches are spread
-    over tasks.  Buckets whose windows reach into the next stretch count there
-    too.
+    Each IP's bucket counts and alerted windows are kept by ``chunk_seconds``
+    of event time, so an update reads and writes only the stretch that its
+    failures fall in, however long the history is, and a busy IP's stretches
+    are spread over tasks.  Buckets whose windows reach into the next stretch
+    count there too.  Calling Python for a state costs far more than the sums
+    of one IP, so a state holds many IPs: ``IP_GROUPS`` states share those of
+    a stretch.
 
     Failures are counted per IP and bucket where they are read, so that a busy
     IP sends its task a few counts instead of every failure.  A count carries
@@ -194,13 +222,16 @@ def stream_first_alerts(events: DataFrame, params: DetectionParams = DEFAULT,
     """
     failures = event_failures(events, params).select(
         "source_ip", "ts", "bucket", F.unix_micros("ts").alias("us")
-    ).mapInPandas(_combine, "source_ip string, bucket long, n long, us long, ts timestamp")
+    ).mapInArrow(_combine, "source_ip string, bucket long, n long, us long, ts timestamp")
     timeout = GroupStateTimeout.NoTimeout
     if allowed_lateness_seconds is not None:
         failures = failures.withWatermark("ts", f"{allowed_lateness_seconds} seconds")
         timeout = GroupStateTimeout.EventTimeTimeout
-    failures = failures.withColumn("chunk", F.explode(reached_chunks(F.col("bucket"), params, chunk_seconds)))
-    alerts = failures.groupBy("source_ip", "chunk").applyInPandasWithState(
+    failures = failures.withColumns({
+        "ip_group": F.pmod(F.xxhash64("source_ip"), F.lit(IP_GROUPS)),
+        "chunk": F.explode(reached_chunks(F.col("bucket"), params, chunk_seconds)),
+    })
+    alerts = failures.groupBy("ip_group", "chunk").applyInPandasWithState(
         _first_alert_fn(params, allowed_lateness_seconds, chunk_seconds), FIRST_ALERT_OUTPUT, FIRST_ALERT_STATE, "append", timeout
     )
     return alerts.select(

@@ -284,3 +284,14 @@ def test_first_alerts_do_not_depend_on_the_stretches_of_state(spark, sf_mid, scr
         found.append(spark.read.parquet(f"{scratch}/{seconds}"))
     assert found[0].count() > 0
     _same(*found)
+
+
+def test_states_of_first_alerts_do_not_grow_with_the_number_of_ips(spark, scratch):
+    # 1,000 IPs that fail once and one that fails 60 times within a minute, made up for the test.
+    ip = "IF(id < 1000, concat('10.0.', id div 250, '.', id % 250), '10.9.9.9')"
+    time = "date_format(timestamp'2026-01-05 12:00:00' + make_dt_interval(0, 0, 0, id % 60), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")"
+    spark.range(1060).selectExpr(f"{time} AS producer_ts", f"{ip} AS source_ip", "'failed' AS status").write.parquet(f"{scratch}/events")
+    query = alerts.run_first_alerts(table_stream(spark, f"{scratch}/events"), f"{scratch}/first", f"{scratch}/ck")
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= alerts.IP_GROUPS
+    found = spark.read.parquet(f"{scratch}/first").collect()
+    assert [(r.source_ip, r.window_count) for r in found] == [("10.9.9.9", 60)]
