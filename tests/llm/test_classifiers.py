@@ -51,6 +51,23 @@ def test_more_languages_than_bits():
     assert filters.languages[filters._shares(["abcd"]).shape[1] - 1] == "l69"
 
 
+def test_filters_of_few_languages_are_small():
+    """Every n-gram is looked up in them, which takes much longer once they outgrow the processor's cache."""
+    rng = np.random.default_rng(0)
+    for n, width in ((0, 1), (1, 1), (8, 1), (9, 2), (32, 4), (64, 8)):
+        grams = {f"l{i:02}": rng.integers(0, 1 << 32, 50, dtype=np.uint32) for i in range(n)}
+        filters = language.LanguageFilters(grams)
+        assert filters.slices.nbytes == width * filters.slices.size == width * (1 << 18)
+        for i, own in enumerate(grams.values()):
+            assert all(filters._bit(filters.slices[0][at], i).all() for at in filters._positions(own))
+
+
+def test_distinct_numbers():
+    for values in ([], [7], [3, 3], np.random.default_rng(0).integers(0, 99, 300)):
+        values = np.array(values, dtype=np.uint32)
+        assert np.array_equal(training.distinct(values), np.unique(values))
+
+
 def test_quality(labelled):
     labels = labelled.selectExpr("doc_id", "quality AS label")
     model = quality_classifier.learn_quality(labelled, labels.where("doc_id % 3 <> 0"))
@@ -66,6 +83,21 @@ def test_toxicity(labelled):
     assert np.allclose(model.score(texts), [model.score([t])[0] for t in texts], atol=1e-5)
 
 
+def test_toxicity_of_many_texts_is_that_of_each():
+    """Texts scored in a row get what the network, as it is trained, computes for each of them."""
+    rng = random.Random(1)
+    texts = [_prose(rng, "en", n) for n in (1, 2, 0, 3, 4, 9, 0, 5000, 5000, 1)] + [None, "zzz", _prose(rng, "de", 2)]
+    known = np.unique(np.concatenate(toxicity._buckets(texts[:-2])[:2]))
+    model = toxicity.ToxicityModel(language.LanguageFilters({}), known, np.random.default_rng(2).normal(size=len(known)))
+    logits = []
+    for text in texts:
+        words, heads, _ = toxicity._buckets([text])
+        logits.append(model._logits(model._respond([model._rows()[np.stack([words, heads])]])[0])[0])
+    odds = toxicity.TOXIC_SCORE / (1 - toxicity.TOXIC_SCORE)
+    assert np.allclose(model.score(texts), 1 / (1 + np.exp(-np.array(logits)) / odds), atol=1e-5)
+    assert len(set(np.round(logits, 3))) > 6
+
+
 def test_every_labelled_document_counts(spark, monkeypatch):
     """Words that only a few documents have are learned, however many others there are."""
     # Neutral stand-ins for texts and insults, made up for the test.
